@@ -26,8 +26,9 @@ def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
             .select(key, *[F.col(f"_row.{c}").alias(c) for c in others]))
 
 
-def order_validity(user_present: bool = True):
-    """Row checks of cleaning: required ids present, day 0..6 and hour 0..23 (null fails)."""
+def order_validity():
+    """Row checks of cleaning: required ids present, day 0..6 and hour 0..23.
+    A null day or hour makes the check null, which a filter treats as failing."""
     return (F.col("user_id").isNotNull() & F.col("order_number").isNotNull()
             & F.col("order_dow").between(0, 6) & F.col("order_hour_of_day").between(0, 23))
 
