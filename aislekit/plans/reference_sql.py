@@ -502,7 +502,7 @@ SELECT total_lines, total_users, mean_lines_per_user,
 FROM q"""
 
 USER_SAMPLE_SQL = _with(_LINES) + """
-SELECT l.order_id, l.product_id, l.add_to_cart_order, l.reordered, 42 AS sampling_seed, 0.21 AS sampling_fraction
+SELECT l.order_id, l.product_id, l.add_to_cart_order, l.reordered, 42 AS sampling_seed, CAST(0.21 AS DOUBLE) AS sampling_fraction
 FROM lines l
 WHERE l.order_id IN (
   SELECT order_id FROM grocery_orders
