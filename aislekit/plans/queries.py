@@ -337,3 +337,63 @@ def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return approx.percentiles({
         "basket_size": d.baskets.select("basket_lines"),
         "orders_per_user": d.user_order_history.select("total_orders")})
+
+
+# ------------------------------------------------------------ reorder prediction
+
+def _reorder(spark: SparkSession, data_dir: str):
+    from aislekit.plans.modeling import ReorderJobs
+    return ReorderJobs(spark, data_dir)
+
+
+def reorder_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reorder(spark, data_dir).training_set()
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reorder(spark, data_dir).split_rows().select("user_id", "product_id", "order_id", "label", "split")
+
+
+def reorder_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reorder(spark, data_dir).label_balance()
+
+
+def reorder_model_same_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the 17-feature model and return its stored hold-out predictions."""
+    return _reorder(spark, data_dir).fit("same_item")["predictions"]
+
+
+def reorder_model_generalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the 16-feature model and return its stored hold-out predictions."""
+    return _reorder(spark, data_dir).fit("generalized")["predictions"]
+
+
+def _stand_in_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every training row scored by the rule ``user_product_order_count > 1``."""
+    ts = _reorder(spark, data_dir).training_set()
+    return ts.select("label", F.when(F.col("user_product_order_count") > 1, 1.0).otherwise(0.0)
+                     .alias("prediction"))
+
+
+def reorder_evaluation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aislekit.operators import reorder
+    return reorder.evaluation_metrics(_stand_in_predictions(spark, data_dir))
+
+
+def reorder_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aislekit.operators import reorder
+    return reorder.confusion_matrix(_stand_in_predictions(spark, data_dir))
+
+
+def reorder_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aislekit.operators import reorder
+    jobs = _reorder(spark, data_dir)
+    return reorder.feature_importance(spark, jobs.model("same_item"), reorder.SAME_ITEM_FEATURES)
+
+
+def reorder_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reorder(spark, data_dir).comparison()
+
+
+def reorder_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reorder(spark, data_dir).batch_scores()

@@ -508,3 +508,76 @@ WHERE l.order_id IN (
   SELECT order_id FROM grocery_orders
   WHERE ('0x' || substr(md5('42:users:' || coalesce(CAST(user_id AS VARCHAR), 'null')), 1, 8))::BIGINT
         / 4294967296.0 < 0.21)"""
+
+_TRAINING_SET = """
+training_set AS (
+  SELECT l.user_id, l.product_id, l.order_id, coalesce(l.order_number, 0) AS order_number,
+         coalesce(CAST(l.reordered AS DOUBLE), 0.0) AS label,
+         coalesce(up.user_product_order_count, 0) AS user_product_order_count,
+         coalesce(up.user_product_avg_cart_position, 0.0) AS user_product_avg_cart_position,
+         coalesce(up.is_favorite_product, 0) AS is_favorite_product,
+         coalesce(u.total_orders, 0) AS total_orders, coalesce(u.avg_basket_size, 0.0) AS avg_basket_size,
+         coalesce(u.rfm_recency_score, 0) AS rfm_recency_score,
+         coalesce(u.rfm_frequency_score, 0) AS rfm_frequency_score,
+         coalesce(u.rfm_monetary_score, 0) AS rfm_monetary_score,
+         coalesce(u.product_diversity_score, 0.0) AS product_diversity_score,
+         coalesce(u.user_reorder_ratio, 0.0) AS user_reorder_ratio,
+         coalesce(u.avg_order_dow, 0.0) AS avg_order_dow, coalesce(u.avg_order_hour, 0.0) AS avg_order_hour,
+         coalesce(p.total_times_ordered, 0) AS total_times_ordered,
+         coalesce(p.unique_users_ordered, 0) AS unique_users_ordered,
+         coalesce(p.product_reorder_rate, 0.0) AS product_reorder_rate,
+         coalesce(p.avg_cart_position, 0.0) AS avg_cart_position,
+         coalesce(p.popularity_rank, 0) AS popularity_rank
+  FROM lines_enriched l
+  LEFT JOIN user_product_features up ON up.user_id = l.user_id AND up.product_id = l.product_id
+  LEFT JOIN user_features u ON u.user_id = l.user_id
+  LEFT JOIN product_features p ON p.product_id = l.product_id
+)"""
+
+REORDER_TRAINING_SET_SQL = _with(*_GOLD, _TRAINING_SET) + "SELECT * FROM training_set"
+
+_STAND_IN_COUNTS = """,
+stand_in AS (
+  SELECT label, CASE WHEN user_product_order_count > 1 THEN 1.0 ELSE 0.0 END AS prediction FROM training_set
+),
+c AS (
+  SELECT CAST(count(*) FILTER (WHERE label = 1.0 AND prediction = 1.0) AS DOUBLE) AS tp,
+         CAST(count(*) FILTER (WHERE label <> 1.0 AND prediction <> 1.0) AS DOUBLE) AS tn,
+         CAST(count(*) FILTER (WHERE label <> 1.0 AND prediction = 1.0) AS DOUBLE) AS fp,
+         CAST(count(*) FILTER (WHERE label = 1.0 AND prediction <> 1.0) AS DOUBLE) AS fn
+  FROM stand_in
+)
+"""
+
+REORDER_CONFUSION_MATRIX_SQL = _with(*_GOLD, _TRAINING_SET) + """,
+stand_in AS (
+  SELECT label, CASE WHEN user_product_order_count > 1 THEN 1.0 ELSE 0.0 END AS prediction FROM training_set
+)
+SELECT label, count(*) FILTER (WHERE prediction = 0.0) AS pred_0, count(*) FILTER (WHERE prediction = 1.0) AS pred_1
+FROM stand_in GROUP BY label"""
+
+REORDER_EVALUATION_METRICS_SQL = _with(*_GOLD, _TRAINING_SET) + _STAND_IN_COUNTS + """,
+r AS (
+  SELECT *, tp + tn + fp + fn AS n,
+         CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS tpr,
+         CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn / (tn + fp) END AS tnr,
+         CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS p1,
+         CASE WHEN tn + fn = 0 THEN 0.0 ELSE tn / (tn + fn) END AS p0
+  FROM c
+),
+w AS (
+  SELECT *, CASE WHEN n = 0 THEN 0.0 ELSE (tp + fn) / n END AS w1,
+         CASE WHEN n = 0 THEN 0.0 ELSE (tn + fp) / n END AS w0,
+         CASE WHEN p1 + tpr = 0 THEN 0.0 ELSE 2 * p1 * tpr / (p1 + tpr) END AS f1_1,
+         CASE WHEN p0 + tnr = 0 THEN 0.0 ELSE 2 * p0 * tnr / (p0 + tnr) END AS f1_0
+  FROM r
+)
+SELECT metric, value FROM (
+  SELECT (tpr + tnr) / 2 AS auc, CASE WHEN n = 0 THEN 0.0 ELSE (tp + tn) / n END AS accuracy,
+         w1 * p1 + w0 * p0 AS weighted_precision, w1 * tpr + w0 * tnr AS weighted_recall,
+         w1 * f1_1 + w0 * f1_0 AS weighted_f1, tp, tn, fp, fn,
+         CASE WHEN n = 0 THEN 0.0 ELSE tp / n END AS tp_share, CASE WHEN n = 0 THEN 0.0 ELSE tn / n END AS tn_share,
+         CASE WHEN n = 0 THEN 0.0 ELSE fp / n END AS fp_share, CASE WHEN n = 0 THEN 0.0 ELSE fn / n END AS fn_share
+  FROM w) t
+UNPIVOT (value FOR metric IN (auc, accuracy, weighted_precision, weighted_recall, weighted_f1, tp, tn, fp, fn,
+                              tp_share, tn_share, fp_share, fn_share))"""
