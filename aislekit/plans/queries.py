@@ -397,3 +397,40 @@ def reorder_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reorder_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reorder(spark, data_dir).batch_scores()
+
+
+# ------------------------------------------------------------ layers and storage
+
+def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aislekit.plans import layers
+    return layers.bronze_ingest_job(spark, data_dir)
+
+
+def raw_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aislekit.plans import layers
+    return layers.raw_file_manifest(spark, data_dir)
+
+
+def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aislekit.plans import layers
+    return layers.raw_layer_summary(spark, data_dir)
+
+
+def order_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aislekit.plans import layers
+    return layers.order_snapshots(spark, data_dir)
+
+
+def gold_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aislekit.plans import layers
+    return layers.gold_clustered_layout(spark, data_dir)
+
+
+def retail_layers_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aislekit.plans import layers
+    return layers.retail_layers_end_to_end(spark, data_dir)
+
+
+def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aislekit.plans import layers
+    return layers.rerun_after_stop(spark, data_dir)

@@ -581,3 +581,21 @@ SELECT metric, value FROM (
   FROM w) t
 UNPIVOT (value FOR metric IN (auc, accuracy, weighted_precision, weighted_recall, weighted_f1, tp, tn, fp, fn,
                               tp_share, tn_share, fp_share, fn_share))"""
+
+RAW_ORDER_LINES_SQL = """
+SELECT order_id, product_id, add_to_cart_order, reordered, 'order_products_prior' AS source_file
+FROM order_products_prior
+UNION ALL
+SELECT order_id, product_id, add_to_cart_order, reordered, 'order_products_train' FROM order_products_train"""
+
+RAW_LAYER_SUMMARY_SQL = """
+WITH t AS (
+  SELECT 'departments' AS table_name, count(*) AS row_count, 2 AS column_count FROM departments
+  UNION ALL SELECT 'aisles', count(*), 2 FROM aisles
+  UNION ALL SELECT 'products', count(*), 4 FROM products
+  UNION ALL SELECT 'grocery_orders', count(*), 7 FROM grocery_orders
+  UNION ALL SELECT 'order_products_prior', count(*), 4 FROM order_products_prior
+  UNION ALL SELECT 'order_products_train', count(*), 4 FROM order_products_train
+)
+SELECT table_name, row_count, CAST(column_count AS INTEGER) AS column_count FROM t
+UNION ALL SELECT 'TOTAL', CAST(sum(row_count) AS BIGINT), CAST(NULL AS INTEGER) FROM t"""
