@@ -18,13 +18,23 @@ from aislekit.sources import raw
 class RetailData:
     """Raw exports in ``data_dir`` and every layer derived from them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, rfm_cuts: dict | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str | None, rfm_cuts: dict | None = None,
+                 frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.rfm_cuts = rfm_cuts or {}
+        self.frames = dict(frames or {})
+
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame], **kw) -> "RetailData":
+        """Layers over raw tables given as DataFrames (for example stored stream
+        output), keyed by raw table name; ``lines`` may replace the two line tables."""
+        return cls(spark, None, frames=frames, **kw)
 
     # raw layer
     def raw(self, name: str, with_line_key: bool = False) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
         return raw.read_raw(self.spark, self.data_dir, name, with_line_key=with_line_key)
 
     @cached_property
@@ -34,6 +44,8 @@ class RetailData:
     @cached_property
     def lines(self) -> DataFrame:
         """Prior and train lines, repeats kept, with a stable ``line_key``."""
+        if "lines" in self.frames:
+            return self.frames["lines"]
         return raw.read_order_lines(self.spark, self.data_dir, with_line_key=True)
 
     # cleaned layer
@@ -61,7 +73,8 @@ class RetailData:
 
     @cached_property
     def lines_enriched(self) -> DataFrame:
-        return cleaning.enrich_order_lines(self.lines.drop(raw.LINE_KEY), self.orders_cleaned,
+        lines = self.lines.drop(raw.LINE_KEY) if raw.LINE_KEY in self.lines.columns else self.lines
+        return cleaning.enrich_order_lines(lines, self.orders_cleaned,
                                            self.products_enriched)
 
     # feature layer

@@ -434,3 +434,42 @@ def retail_layers_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     from aislekit.plans import layers
     return layers.rerun_after_stop(spark, data_dir)
+
+
+# ------------------------------------------------------------ streaming
+
+def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    base = workspace(spark, data_dir, "streams", name)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def streaming_order_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aislekit.streaming import jobs
+    out, ck = _stream_paths(spark, data_dir, "order_line_ingest")
+    return jobs.ingest_order_lines(spark, data_dir, out, ck)
+
+
+def streaming_orders_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aislekit.streaming import jobs
+    out, ck = _stream_paths(spark, data_dir, "orders_cleaned")
+    return jobs.clean_orders_stream(spark, data_dir, out, ck)
+
+
+def streaming_product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aislekit.streaming import jobs
+    out, ck = _stream_paths(spark, data_dir, "product_popularity")
+    return jobs.product_popularity_stream(spark, data_dir, out, ck)
+
+
+def streaming_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aislekit.streaming import jobs
+    out, ck = _stream_paths(spark, data_dir, "pair_counts")
+    return jobs.pair_counts_stream(spark, data_dir, out, ck)
+
+
+def streaming_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aislekit.streaming import jobs
+    out, ck = _stream_paths(spark, data_dir, "segment_counts")
+    d = _data(spark, data_dir)
+    catalogue = {n: d.raw(n) for n in ("products", "aisles", "departments")}
+    return jobs.segment_counts_stream(spark, data_dir, catalogue, out, ck)

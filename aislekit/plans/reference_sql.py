@@ -599,3 +599,14 @@ WITH t AS (
 )
 SELECT table_name, row_count, CAST(column_count AS INTEGER) AS column_count FROM t
 UNION ALL SELECT 'TOTAL', CAST(sum(row_count) AS BIGINT), CAST(NULL AS INTEGER) FROM t"""
+
+STREAM_PRODUCT_POPULARITY_SQL = _with(_LINES) + """
+SELECT product_id, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       count(*) FILTER (WHERE reordered = 1) AS reorders
+FROM lines GROUP BY product_id"""
+
+STREAM_PAIR_COUNTS_SQL = _with(_LINES) + """,
+sets AS (SELECT DISTINCT order_id, product_id FROM lines)
+SELECT a.product_id AS product_a_id, b.product_id AS product_b_id, count(*) AS pair_count
+FROM sets a JOIN sets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY 1, 2"""
