@@ -1,8 +1,16 @@
 """Lazy wiring of the raw, cleaned and feature layers for one input folder.
 
 Each property builds its DataFrame once and reuses it, so a job that needs
-both user and product features plans the shared steps only once.  Nothing
-runs until an action or a write.
+both user and product features plans the shared steps only once.
+
+Several reports branch off the same intermediate tables (the basket table at
+(order, product) grain and the shopper-by-product table).  Catalyst prunes
+each branch differently, so identical sub-plans are not shared and every
+branch would rescan and rejoin the line table.  With ``materialize`` those
+two intermediates are checkpointed (written once to the session's shared
+checkpoint folder and read back), so the lines are scanned, joined and
+shuffled once per job, and a lost executor recomputes from the checkpoint
+rather than from the raw files.
 """
 
 from __future__ import annotations
@@ -12,6 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from aislekit.operators import cleaning, features
+from aislekit.session import ensure_checkpoint_dir
 from aislekit.sources import raw
 
 
@@ -19,11 +28,19 @@ class RetailData:
     """Raw exports in ``data_dir`` and every layer derived from them."""
 
     def __init__(self, spark: SparkSession, data_dir: str | None, rfm_cuts: dict | None = None,
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, materialize: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.rfm_cuts = rfm_cuts or {}
         self.frames = dict(frames or {})
+        self.materialize = materialize
+
+    def shared(self, df: DataFrame) -> DataFrame:
+        """``df`` itself, or a reliable checkpoint of it when materializing."""
+        if not self.materialize:
+            return df
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame], **kw) -> "RetailData":
@@ -43,9 +60,14 @@ class RetailData:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Prior and train lines, repeats kept, with a stable ``line_key``."""
+        """Prior and train lines, repeats kept."""
         if "lines" in self.frames:
             return self.frames["lines"]
+        return raw.read_order_lines(self.spark, self.data_dir)
+
+    @cached_property
+    def lines_keyed(self) -> DataFrame:
+        """Prior and train lines with a stable ``line_key`` (reads file metadata)."""
         return raw.read_order_lines(self.spark, self.data_dir, with_line_key=True)
 
     # cleaned layer
@@ -68,19 +90,18 @@ class RetailData:
     @cached_property
     def lines_enriched_keyed(self) -> DataFrame:
         """Enriched lines plus ``line_key`` for seeded line-level sampling."""
-        return cleaning.enrich_order_lines(self.lines, self.orders_cleaned, self.products_enriched,
+        return cleaning.enrich_order_lines(self.lines_keyed, self.orders_cleaned, self.products_enriched,
                                            keep=(raw.LINE_KEY,))
 
     @cached_property
     def lines_enriched(self) -> DataFrame:
-        lines = self.lines.drop(raw.LINE_KEY) if raw.LINE_KEY in self.lines.columns else self.lines
-        return cleaning.enrich_order_lines(lines, self.orders_cleaned,
+        return cleaning.enrich_order_lines(self.lines, self.orders_cleaned,
                                            self.products_enriched)
 
     # feature layer
     @cached_property
     def order_products(self) -> DataFrame:
-        return features.order_product_facts(self.lines_enriched)
+        return self.shared(features.order_product_facts(self.lines_enriched))
 
     @cached_property
     def baskets(self) -> DataFrame:
@@ -88,7 +109,7 @@ class RetailData:
 
     @cached_property
     def user_products(self) -> DataFrame:
-        return features.user_product_facts(self.order_products)
+        return self.shared(features.user_product_facts(self.order_products))
 
     @cached_property
     def user_line_stats(self) -> DataFrame:

@@ -28,7 +28,7 @@ RULE_MIN_LIFT = 1.5
 
 
 def _data(spark: SparkSession, data_dir: str) -> RetailData:
-    return RetailData(spark, data_dir)
+    return RetailData(spark, data_dir, materialize=True)
 
 
 def store_for(spark: SparkSession, data_dir: str) -> TableStore:

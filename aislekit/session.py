@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Remove checkpoint files of intermediate tables once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -74,9 +76,18 @@ def dataset_tag(data_dir: str) -> str:
     return tag.strip("_")[-120:] or "data"
 
 
+WORKSPACE_CONF = "spark.aislekit.workspace"
+
+
 def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """Folder under the shared root where jobs over ``data_dir`` write their tables."""
-    return "/".join([checkpoint_root(spark), "aislekit", dataset_tag(data_dir), *parts])
+    """Folder where jobs over ``data_dir`` write their tables, checkpoints and models.
+
+    ``<spark.checkpoint.dir>/aislekit/<input tag>/...`` unless the session sets
+    ``spark.aislekit.workspace`` to another shared folder.  Jobs rerun over the
+    same input reuse it: tables are replaced and streams resume.
+    """
+    root = spark.conf.get(WORKSPACE_CONF, None) or f"{checkpoint_root(spark)}/aislekit"
+    return "/".join([root.rstrip("/"), dataset_tag(data_dir), *parts])
 
 
 def new_run_id() -> str:

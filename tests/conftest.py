@@ -26,6 +26,7 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="aislekit-ckpt-"))
         session.conf.set("spark.checkpoint.dir", session.sparkContext.getCheckpointDir())
+    session.conf.set("spark.aislekit.workspace", tempfile.mkdtemp(prefix="aislekit-tests-"))
     yield session
 
 
