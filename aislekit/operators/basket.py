@@ -162,8 +162,7 @@ def association_rules(pairs: DataFrame, order_products: DataFrame, baskets: Data
 def actionable_rules(rules: DataFrame, min_support: float = 0.0005, min_confidence: float = 0.2,
                      min_lift: float = 1.5) -> DataFrame:
     """Rules passing all three inclusive thresholds, compared unrounded."""
-    return rules.filter((F.col("support") >= min_support) & (F.col("confidence_a_to_b") >= min_confidence)
-                        & (F.col("lift") >= min_lift))
+    return rules.filter(is_actionable(min_support, min_confidence, min_lift))
 
 
 def top_rules(rules: DataFrame, by: str, n: int = 20) -> DataFrame:
@@ -190,33 +189,37 @@ def cross_sell_candidates(rules: DataFrame, low: float = 0.25, high: float = 0.4
     return top_rules(mid, "lift", n)
 
 
-def rule_summary(all_rules: DataFrame, actionable: DataFrame) -> DataFrame:
-    """One row: frequent and actionable rule counts, the share kept and means."""
-    total = all_rules.agg(F.count(F.lit(1))).scalar()
-    return actionable.agg(
-        F.count(F.lit(1)).alias("actionable_rules"),
-        F.avg("confidence_a_to_b").alias("avg_confidence"),
-        F.avg("lift").alias("avg_lift"),
-        F.avg("support").alias("avg_support")).select(
-        total.alias("frequent_rules"), "actionable_rules",
-        X.pct("actionable_rules", total).alias("kept_pct"),
-        "avg_confidence", "avg_lift", "avg_support")
+def is_actionable(min_support: float = 0.0005, min_confidence: float = 0.2, min_lift: float = 1.5) -> Column:
+    return ((F.col("support") >= min_support) & (F.col("confidence_a_to_b") >= min_confidence)
+            & (F.col("lift") >= min_lift))
+
+
+def rule_summary(all_rules: DataFrame, min_support: float = 0.0005, min_confidence: float = 0.2,
+                 min_lift: float = 1.5) -> DataFrame:
+    """One row: frequent and actionable rule counts, the share kept and the
+    means over actionable rules, in a single pass over all rules."""
+    ok = is_actionable(min_support, min_confidence, min_lift)
+    c = all_rules.agg(
+        F.count(F.lit(1)).alias("frequent_rules"),
+        F.count_if(ok).alias("actionable_rules"),
+        F.avg(F.when(ok, F.col("confidence_a_to_b"))).alias("avg_confidence"),
+        F.avg(F.when(ok, F.col("lift"))).alias("avg_lift"),
+        F.avg(F.when(ok, F.col("support"))).alias("avg_support"))
+    return c.select("frequent_rules", "actionable_rules", X.pct("actionable_rules", "frequent_rules").alias("kept_pct"),
+                    "avg_confidence", "avg_lift", "avg_support")
 
 
 def recommend(rules: DataFrame, terms: Sequence[str], k: int = 5) -> DataFrame:
     """For each term, the ``k`` rules with the largest lift whose ``product_a``
     contains the term (case-sensitive substring of the untrimmed name).
 
-    Terms are a short caller-supplied list, so each becomes a filter over the
-    rules and the results are unioned; no join on a substring condition.
+    Terms are a short caller-supplied list: each rule row is tagged with the
+    terms its antecedent contains by one generator over that list, so the
+    rules are read once and no join on a substring condition is needed.
     """
-    parts = [rules.filter(F.col("product_a").contains(term)).withColumn("term", F.lit(term)) for term in terms]
-    if not parts:
-        return rules.limit(0).select(F.lit(None).cast("string").alias("term"), F.lit(0).alias("rec_rank"),
-                                     "product_b_id", "product_b", "confidence_a_to_b", "lift")
-    matched = parts[0]
-    for p in parts[1:]:
-        matched = matched.unionByName(p)
+    term_list = F.array(*[F.lit(t) for t in terms]) if terms else F.array().cast("array<string>")
+    matching = F.filter(term_list, lambda t: F.col("product_a").contains(t))
+    matched = rules.select("*", F.explode(matching).alias("term"))
     top = ranking.top_n_within(matched, ["term"],
                                [F.col("lift").desc(), "product_a_id", "product_b_id"], k, "rec_rank")
     return top.select("term", F.col("rec_rank").cast("int"), "product_b_id", "product_b",

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislekit.functions import expressions as X
@@ -44,9 +44,11 @@ def order_product_facts(lines_enriched: DataFrame) -> DataFrame:
     """One row per (order, product): the basket as a set, with line measures.
 
     Grouping on a superset of ``order_id`` keeps the partitioning of the
-    enriched lines, so this step runs without a shuffle.
+    enriched lines, so this step runs without a shuffle on large inputs.
+    ``order_credit`` is 1 on exactly one product row of each order (the
+    smallest id), so summing it counts distinct orders at any coarser grain.
     """
-    return lines_enriched.groupBy("order_id", "product_id").agg(
+    facts = lines_enriched.groupBy("order_id", "product_id").agg(
         F.max("user_id").alias("user_id"),
         F.max("order_number").alias("order_number"),
         F.max("aisle_id").alias("aisle_id"),
@@ -57,6 +59,8 @@ def order_product_facts(lines_enriched: DataFrame) -> DataFrame:
         F.count("add_to_cart_order").alias("cart_n"),
         F.count_if(F.col("order_number") == 1).alias("first_order_lines"),
     )
+    first = F.min("product_id").over(Window.partitionBy("order_id"))
+    return facts.withColumn("order_credit", (F.col("product_id") == first).cast("long"))
 
 
 def order_baskets(order_products: DataFrame) -> DataFrame:
@@ -80,35 +84,66 @@ def user_product_facts(order_products: DataFrame) -> DataFrame:
         F.sum("cart_n").alias("cart_n"),
         F.max("order_number").alias("last_order_number"),
         F.sum("first_order_lines").alias("first_order_lines"),
+        F.sum("order_credit").alias("order_credit"),
     )
 
 
-def _favorite(user_products: DataFrame, names: DataFrame, name_col: str, out: str) -> DataFrame:
-    """The name on most of a user's lines; a null name competes like any value.
-    Ties go to the smallest name, null last."""
-    counts = (user_products.select("user_id", "product_id", "lines")
-              .join(F.broadcast(names.select("product_id", name_col)), "product_id")
-              .groupBy("user_id", name_col).agg(F.sum("lines").alias("_lines")))
-    top = ranking.top_n_within(counts, ["user_id"],
-                               [F.col("_lines").desc(), F.col(name_col).asc_nulls_last()], 1, "_rank")
-    return top.select("user_id", F.col(name_col).alias(out))
-
-
-def user_line_stats(user_products: DataFrame, baskets: DataFrame, products_enriched: DataFrame) -> DataFrame:
-    """Per user with enriched lines: basket size, variety, reorders and favourites."""
-    variety = user_products.groupBy("user_id").agg(
-        F.sum("lines").alias("total_items"),
-        F.count(F.lit(1)).alias("unique_products_ordered"),
-        F.count_distinct("aisle_id").alias("unique_aisles_shopped"),
-        F.count_distinct("department_id").alias("unique_departments_shopped"),
-        F.sum("reorders").alias("total_reorders"),
-    )
-    per_user_orders = baskets.groupBy("user_id").agg(F.count(F.lit(1)).alias("orders_with_lines"))
-    fav_dept = _favorite(user_products, products_enriched, "department_name", "favorite_department")
-    fav_aisle = _favorite(user_products, products_enriched, "aisle_name", "favorite_aisle")
-    return (variety.join(per_user_orders, "user_id")
-            .join(fav_dept, "user_id", "left")
-            .join(fav_aisle, "user_id", "left")
+def _name_first_nulls_last(a: Column, b: Column) -> Column:
+    x, y = a.getField("name"), b.getField("name")
+    return (F.when(x.isNull() & y.isNull(), 0).when(x.isNull(), 1).when(y.isNull(), -1)
+            .when(x < y, -1).when(x > y, 1).otherwise(0))
+
+
+def heaviest_name(weighted: Column) -> Column:
+    """The name with the largest total weight in an array of (name, weight)
+    structs; ties go to the smallest name and a null name competes like any
+    value, ranked last.  Sorting by name and folding once over the runs keeps
+    it a single built-in expression."""
+    ordered = F.array_sort(weighted, _name_first_nulls_last)
+    start = F.struct(F.lit(None).cast("string").alias("cur"), F.lit(0).cast("long").alias("cur_w"),
+                     F.lit(None).cast("string").alias("best"), F.lit(-1).cast("long").alias("best_w"),
+                     F.lit(False).alias("started"))
+
+    def step(acc: Column, x: Column) -> Column:
+        same = acc["started"] & acc["cur"].eqNullSafe(x["name"])
+        better = acc["started"] & (acc["cur_w"] > acc["best_w"])
+        return F.when(same, F.struct(acc["cur"].alias("cur"), (acc["cur_w"] + x["weight"]).alias("cur_w"),
+                                     acc["best"].alias("best"), acc["best_w"].alias("best_w"),
+                                     F.lit(True).alias("started"))) \
+            .otherwise(F.struct(x["name"].alias("cur"), x["weight"].alias("cur_w"),
+                                F.when(better, acc["cur"]).otherwise(acc["best"]).alias("best"),
+                                F.when(better, acc["cur_w"]).otherwise(acc["best_w"]).alias("best_w"),
+                                F.lit(True).alias("started")))
+
+    def finish(acc: Column) -> Column:
+        return F.when(acc["cur_w"] > acc["best_w"], acc["cur"]).otherwise(acc["best"])
+
+    return F.aggregate(ordered, start, step, finish)
+
+
+def user_line_stats(user_products: DataFrame, products_enriched: DataFrame) -> DataFrame:
+    """Per user with enriched lines: basket size, variety, reorders and favourites,
+    in one aggregate over the (user, product) table.
+
+    Favourites weigh each of the user's products by its line count; the
+    per-user arrays hold one entry per product bought, so they are bounded by
+    the catalogue size whatever the volume of lines.
+    """
+    names = products_enriched.select("product_id", "department_name", "aisle_name")
+    agg = (user_products.join(F.broadcast(names), "product_id", "left")
+           .groupBy("user_id").agg(
+               F.sum("lines").alias("total_items"),
+               F.sum("order_credit").alias("orders_with_lines"),
+               F.count(F.lit(1)).alias("unique_products_ordered"),
+               F.size(F.collect_set("aisle_id")).cast("long").alias("unique_aisles_shopped"),
+               F.size(F.collect_set("department_id")).cast("long").alias("unique_departments_shopped"),
+               F.sum("reorders").alias("total_reorders"),
+               F.collect_list(F.struct(F.col("department_name").alias("name"),
+                                       F.col("lines").alias("weight"))).alias("_depts"),
+               F.collect_list(F.struct(F.col("aisle_name").alias("name"),
+                                       F.col("lines").alias("weight"))).alias("_aisles")))
+    return (agg.withColumn("favorite_department", heaviest_name(F.col("_depts")))
+            .withColumn("favorite_aisle", heaviest_name(F.col("_aisles")))
             .select("user_id",
                     F.col("total_items").alias("total_items_ever_ordered"),
                     X.ratio("total_items", "orders_with_lines", None).alias("avg_basket_size"),

@@ -113,7 +113,7 @@ class RetailData:
 
     @cached_property
     def user_line_stats(self) -> DataFrame:
-        return features.user_line_stats(self.user_products, self.baskets, self.products_enriched)
+        return features.user_line_stats(self.user_products, self.products_enriched)
 
     @cached_property
     def rfm_scored(self) -> DataFrame:

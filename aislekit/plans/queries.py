@@ -245,10 +245,8 @@ def cross_sell_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _data(spark, data_dir)
-    rules = _all_rules(d)
-    return basket.rule_summary(rules, basket.actionable_rules(rules, RULE_MIN_SUPPORT, RULE_MIN_CONFIDENCE,
-                                                              RULE_MIN_LIFT))
+    return basket.rule_summary(_all_rules(_data(spark, data_dir)), RULE_MIN_SUPPORT, RULE_MIN_CONFIDENCE,
+                               RULE_MIN_LIFT)
 
 
 def user_rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
