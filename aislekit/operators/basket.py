@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislekit.functions import expressions as X
@@ -84,9 +84,11 @@ def item_support(order_products: DataFrame, baskets: DataFrame, products: DataFr
 
 def _pair_rows(items: DataFrame, block_size: int) -> DataFrame:
     """(product_a_id, product_b_id) once per basket holding both, a < b."""
-    sizes = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k"))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(block_size))).cast("int")
-    tagged = items.join(sizes, "order_id").withColumn("_nb", blocks)
+    # Basket sizes come from a window on order_id: the rows are then hash
+    # partitioned and sorted by order, which the self-join below reuses as is.
+    size = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+    blocks = F.greatest(F.lit(1), F.ceil(size / F.lit(block_size))).cast("int")
+    tagged = items.withColumn("_nb", blocks)
 
     normal = tagged.filter(F.col("_nb") == 1).select("order_id", "product_id")
     left = normal.select("order_id", F.col("product_id").alias("product_a_id"))
