@@ -251,32 +251,43 @@ def user_rule_recommendations(user_products: DataFrame, rules: DataFrame, produc
                     "product_name", "score", "support_orders"))
 
 
-def department_pair_affinity(lines_enriched: DataFrame, departments: DataFrame) -> DataFrame:
-    """Departments shopped in the same order: orders holding both, support and lift.
-
-    An order's department set is bounded by the number of departments, so
-    the per-order self-join stays small whatever the basket size.
+def category_pair_affinity(lines_enriched: DataFrame, names: DataFrame, id_col: str, name_col: str,
+                           prefix: str) -> DataFrame:
+    """Categories (departments, aisles) shopped in the same order: orders holding
+    both, support and lift.
+
+    An order's category set is bounded by the number of categories, so the
+    per-order self-join stays small whatever the basket size; the set table is
+    partitioned by order once and the join reuses it.
     """
-    sets = (lines_enriched.filter(F.col("department_id").isNotNull())
-            .select("order_id", "department_id").distinct())
+    a_id, b_id = f"{prefix}_a_id", f"{prefix}_b_id"
+    a_name, b_name = f"{prefix}_a", f"{prefix}_b"
+    sets = (lines_enriched.filter(F.col(id_col).isNotNull())
+            .select("order_id", id_col).distinct())
     n = lines_enriched.agg(F.count_distinct("order_id")).scalar()
-    per_dept = sets.groupBy("department_id").agg(F.count(F.lit(1)).alias("_orders"))
-    left = sets.select("order_id", F.col("department_id").alias("department_a_id"))
-    right = sets.select("order_id", F.col("department_id").alias("department_b_id"))
+    per_cat = sets.groupBy(id_col).agg(F.count(F.lit(1)).alias("_orders"))
+    left = sets.select("order_id", F.col(id_col).alias(a_id))
+    right = sets.select("order_id", F.col(id_col).alias(b_id))
     pairs = (left.join(right, "order_id")
-             .filter(F.col("department_a_id") < F.col("department_b_id"))
-             .groupBy("department_a_id", "department_b_id")
+             .filter(F.col(a_id) < F.col(b_id))
+             .groupBy(a_id, b_id)
              .agg(F.count(F.lit(1)).alias("pair_orders")))
-    a = per_dept.select(F.col("department_id").alias("department_a_id"), F.col("_orders").alias("_a"))
-    b = per_dept.select(F.col("department_id").alias("department_b_id"), F.col("_orders").alias("_b"))
-    names = departments.select("department_id", "department")
-    an = F.broadcast(names.select(F.col("department_id").alias("department_a_id"),
-                                  F.col("department").alias("department_a")))
-    bn = F.broadcast(names.select(F.col("department_id").alias("department_b_id"),
-                                  F.col("department").alias("department_b")))
+    a = per_cat.select(F.col(id_col).alias(a_id), F.col("_orders").alias("_a"))
+    b = per_cat.select(F.col(id_col).alias(b_id), F.col("_orders").alias("_b"))
+    an = F.broadcast(names.select(F.col(id_col).alias(a_id), F.col(name_col).alias(a_name)))
+    bn = F.broadcast(names.select(F.col(id_col).alias(b_id), F.col(name_col).alias(b_name)))
     support = F.col("pair_orders") / n
-    return (pairs.join(a, "department_a_id").join(b, "department_b_id")
-            .join(an, "department_a_id", "left").join(bn, "department_b_id", "left")
-            .select("department_a_id", "department_a", "department_b_id", "department_b", "pair_orders",
-                    support.alias("support"),
+    return (pairs.join(a, a_id).join(b, b_id)
+            .join(an, a_id, "left").join(bn, b_id, "left")
+            .select(a_id, a_name, b_id, b_name, "pair_orders", support.alias("support"),
                     (support / ((F.col("_a") / n) * (F.col("_b") / n))).alias("lift")))
+
+
+def department_pair_affinity(lines_enriched: DataFrame, departments: DataFrame) -> DataFrame:
+    """Departments shopped in the same order, with support and lift."""
+    return category_pair_affinity(lines_enriched, departments, "department_id", "department", "department")
+
+
+def aisle_pair_affinity(lines_enriched: DataFrame, aisles: DataFrame) -> DataFrame:
+    """Aisles shopped in the same order, with support and lift."""
+    return category_pair_affinity(lines_enriched, aisles, "aisle_id", "aisle", "aisle")

@@ -259,6 +259,27 @@ def department_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket.department_pair_affinity(d.lines_enriched, d.raw("departments"))
 
 
+def aisle_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aisles shopped in the same order, with support and lift: a finer
+    store-layout view than departments."""
+    d = _data(spark, data_dir)
+    return basket.aisle_pair_affinity(d.lines_enriched, d.raw("aisles"))
+
+
+def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned orders and their enriched lines per day of week and hour of day,
+    with each slot's share of all orders, for staffing and delivery slots."""
+    d = _data(spark, data_dir)
+    lines = d.baskets.select("order_id", "basket_lines")
+    slots = (d.orders_cleaned.select("order_id", "order_dow", "order_hour_of_day")
+             .join(lines, "order_id", "left")
+             .groupBy("order_dow", "order_hour_of_day")
+             .agg(F.count(F.lit(1)).alias("orders"),
+                  F.coalesce(F.sum("basket_lines"), F.lit(0)).cast("long").alias("lines")))
+    total = d.orders_cleaned.agg(F.count(F.lit(1))).scalar()
+    return slots.withColumn("order_share_pct", F.col("orders") * 100.0 / total)
+
+
 def top_pairs_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = _frequent_pairs(_data(spark, data_dir))
     return ranking.top_n(pairs, [F.col("pair_count").desc(), "product_a_id", "product_b_id"], 20)
@@ -397,6 +418,12 @@ def reorder_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reorder(spark, data_dir).batch_scores()
 
 
+def next_basket_reorder_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shopper, the ten products of their history most likely to be
+    reordered, by the saved 17-feature model, as next-order suggestions."""
+    return _reorder(spark, data_dir).next_basket_scores(10)
+
+
 # ------------------------------------------------------------ layers and storage
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -610,3 +610,26 @@ sets AS (SELECT DISTINCT order_id, product_id FROM lines)
 SELECT a.product_id AS product_a_id, b.product_id AS product_b_id, count(*) AS pair_count
 FROM sets a JOIN sets b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY 1, 2"""
+
+AISLE_PAIR_AFFINITY_SQL = _with(*_SILVER) + """,
+asets AS (SELECT DISTINCT order_id, aisle_id FROM lines_enriched WHERE aisle_id IS NOT NULL),
+n AS (SELECT count(DISTINCT order_id) AS n FROM lines_enriched),
+per_aisle AS (SELECT aisle_id, count(*) AS k FROM asets GROUP BY 1),
+apairs AS (
+  SELECT a.aisle_id AS aisle_a_id, b.aisle_id AS aisle_b_id, count(*) AS pair_orders
+  FROM asets a JOIN asets b ON a.order_id = b.order_id AND a.aisle_id < b.aisle_id GROUP BY 1, 2
+)
+SELECT p.aisle_a_id, aa.aisle AS aisle_a, p.aisle_b_id, ab.aisle AS aisle_b, p.pair_orders,
+       p.pair_orders / n.n AS support, (p.pair_orders / n.n) / ((ka.k / n.n) * (kb.k / n.n)) AS lift
+FROM apairs p CROSS JOIN n
+JOIN per_aisle ka ON ka.aisle_id = p.aisle_a_id
+JOIN per_aisle kb ON kb.aisle_id = p.aisle_b_id
+LEFT JOIN aisles aa ON aa.aisle_id = p.aisle_a_id
+LEFT JOIN aisles ab ON ab.aisle_id = p.aisle_b_id"""
+
+HOURLY_DEMAND_PROFILE_SQL = _with(*_SILVER) + """,
+basket AS (SELECT order_id, count(*) AS k FROM lines_enriched GROUP BY order_id)
+SELECT o.order_dow, o.order_hour_of_day, count(*) AS orders, CAST(coalesce(sum(b.k), 0) AS BIGINT) AS lines,
+       count(*) * 100.0 / (SELECT count(*) FROM cleaned_orders) AS order_share_pct
+FROM cleaned_orders o LEFT JOIN basket b USING (order_id)
+GROUP BY o.order_dow, o.order_hour_of_day"""

@@ -92,3 +92,20 @@ def test_model_comparison(spark, fitted):
         assert math.isclose(r.weighted_recall, r.accuracy, abs_tol=1e-12)
         assert r.grade == ("EXCELLENT" if r.auc >= 0.85 else "GOOD" if r.auc >= 0.75
                            else "FAIR" if r.auc >= 0.65 else "NEEDS IMPROVEMENT")
+
+
+def test_next_basket_scores(spark, fitted):
+    jobs, _, _ = fitted
+    recs = jobs.next_basket_scores(10)
+    rows = recs.collect()
+    assert rows
+    by_user = {}
+    for r in rows:
+        by_user.setdefault(r.user_id, []).append(r)
+    bought = {(r.user_id, r.product_id) for r in jobs.data.user_product_features.select("user_id", "product_id")
+              .collect()}
+    for user, rs in by_user.items():
+        rs.sort(key=lambda r: r.rec_rank)
+        assert [r.rec_rank for r in rs] == list(range(1, len(rs) + 1)) and len(rs) <= 10
+        assert all(a.probability >= b.probability for a, b in zip(rs, rs[1:]))
+        assert all((user, r.product_id) in bought for r in rs)
