@@ -77,7 +77,7 @@ def item_support(order_products: DataFrame, baskets: DataFrame, products: DataFr
     n = order_count(baskets)
     names = products.select("product_id", "product_name")
     return (item_counts(order_products)
-            .join(F.broadcast(names), "product_id", "left")
+            .join(names, "product_id", "left")
             .select("product_id", "product_name", "product_count",
                     (F.col("product_count") / n).alias("product_support")))
 
@@ -129,8 +129,8 @@ def pair_counts(order_products: DataFrame, baskets: DataFrame, products: DataFra
     if min_support is not None:
         counts = counts.filter(F.col("support") >= F.lit(min_support))
     names = products.select("product_id", "product_name")
-    a = F.broadcast(names.select(F.col("product_id").alias("product_a_id"), F.col("product_name").alias("product_a")))
-    b = F.broadcast(names.select(F.col("product_id").alias("product_b_id"), F.col("product_name").alias("product_b")))
+    a = names.select(F.col("product_id").alias("product_a_id"), F.col("product_name").alias("product_a"))
+    b = names.select(F.col("product_id").alias("product_b_id"), F.col("product_name").alias("product_b"))
     return counts.join(a, "product_a_id", "left").join(b, "product_b_id", "left").select(*PAIR_COLUMNS)
 
 
@@ -246,7 +246,7 @@ def user_rule_recommendations(user_products: DataFrame, rules: DataFrame, produc
             .agg(F.max("lift").alias("score"), F.count_distinct("product_id").alias("support_orders")))
     top = ranking.top_n_within(cand, ["user_id"], [F.col("score").desc(), F.col("candidate").asc()], k, "rec_rank")
     names = products.select(F.col("product_id").alias("candidate"), "product_name")
-    return (top.join(F.broadcast(names), "candidate", "left")
+    return (top.join(names, "candidate", "left")
             .select("user_id", F.col("rec_rank").cast("int"), F.col("candidate").alias("product_id"),
                     "product_name", "score", "support_orders"))
 
@@ -274,8 +274,8 @@ def category_pair_affinity(lines_enriched: DataFrame, names: DataFrame, id_col:
              .agg(F.count(F.lit(1)).alias("pair_orders")))
     a = per_cat.select(F.col(id_col).alias(a_id), F.col("_orders").alias("_a"))
     b = per_cat.select(F.col(id_col).alias(b_id), F.col("_orders").alias("_b"))
-    an = F.broadcast(names.select(F.col(id_col).alias(a_id), F.col(name_col).alias(a_name)))
-    bn = F.broadcast(names.select(F.col(id_col).alias(b_id), F.col(name_col).alias(b_name)))
+    an = names.select(F.col(id_col).alias(a_id), F.col(name_col).alias(a_name))
+    bn = names.select(F.col(id_col).alias(b_id), F.col(name_col).alias(b_name))
     support = F.col("pair_orders") / n
     return (pairs.join(a, a_id).join(b, b_id)
             .join(an, a_id, "left").join(bn, b_id, "left")

@@ -53,16 +53,17 @@ def enrich_products(products: DataFrame, aisles: DataFrame, departments: DataFra
     """One row per product id with a space-trimmed name and its aisle and department names.
 
     Only U+0020 is trimmed; no-break spaces, case and accents stay.  Unknown or
-    null aisle and department ids give null names.  Aisles and departments are
-    small fixed dimensions and are broadcast.
+    null aisle and department ids give null names.  Join strategies are left
+    to Spark's size checks: small dimension files are broadcast, large ones
+    are joined by sort-merge.
     """
     one = one_row_per_key(products.select("product_id", "product_name", "aisle_id", "department_id"),
                           "product_id")
     aisle_names = aisles.select("aisle_id", F.col("aisle").alias("aisle_name"))
     dept_names = departments.select("department_id", F.col("department").alias("department_name"))
     return (one.withColumn("product_name_clean", F.btrim("product_name", F.lit(" ")))
-            .join(F.broadcast(aisle_names), "aisle_id", "left")
-            .join(F.broadcast(dept_names), "department_id", "left")
+            .join(aisle_names, "aisle_id", "left")
+            .join(dept_names, "department_id", "left")
             .select("product_id", "product_name", "product_name_clean", "aisle_id", "aisle_name",
                     "department_id", "department_name"))
 
@@ -102,10 +103,11 @@ def enrich_order_lines(lines: DataFrame, orders_cleaned: DataFrame, products_enr
     """The order-line fact: each line of a cleaned order and a known product,
     with order and product attributes.  No dedupe: repeated lines stay.
 
-    The join to orders shuffles both sides on ``order_id``; the catalogue
-    (bounded at tens of thousands of products) is broadcast after it, so the
-    shuffle carries ids only and names are attached map-side.  The result stays
-    hash-partitioned by ``order_id``, which per-order aggregates reuse.
+    The join to orders shuffles both sides on ``order_id`` and the catalogue is
+    joined after it, so the big shuffle carries ids only; a catalogue small
+    enough by Spark's size check is broadcast and its names are attached
+    map-side.  The result stays hash-partitioned by ``order_id``, which
+    per-order aggregates reuse.
     ``keep`` passes extra line columns through (such as a line key).
     """
     order_cols = orders_cleaned.select("order_id", "user_id", "order_number", "order_dow",
@@ -113,5 +115,5 @@ def enrich_order_lines(lines: DataFrame, orders_cleaned: DataFrame, products_enr
     product_cols = products_enriched.select("product_id", "product_name", "aisle_id", "aisle_name",
                                             "department_id", "department_name")
     return (lines.join(order_cols, "order_id")
-            .join(F.broadcast(product_cols), "product_id")
+            .join(product_cols, "product_id")
             .select(*ENRICHED_LINE_COLUMNS, *keep))

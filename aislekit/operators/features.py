@@ -5,8 +5,8 @@ Lines are reduced once to the (order, product) grain, which reuses the
 to (user, product).  Every user- and product-level measure is a roll-up of
 those two small tables, so the full line table is shuffled only once more,
 and distinct counts become plain counts of grouped rows.  Aggregation buffers
-hold numbers only (names are attached afterwards from the broadcast
-catalogue), which keeps every aggregate hash-based with map-side combining.
+hold numbers only (names are attached afterwards from the catalogue), which
+keeps every aggregate hash-based with map-side combining.
 """
 
 from __future__ import annotations
@@ -88,62 +88,45 @@ def user_product_facts(order_products: DataFrame) -> DataFrame:
     )
 
 
-def _name_first_nulls_last(a: Column, b: Column) -> Column:
-    x, y = a.getField("name"), b.getField("name")
-    return (F.when(x.isNull() & y.isNull(), 0).when(x.isNull(), 1).when(y.isNull(), -1)
-            .when(x < y, -1).when(x > y, 1).otherwise(0))
-
-
-def heaviest_name(weighted: Column) -> Column:
-    """The name with the largest total weight in an array of (name, weight)
-    structs; ties go to the smallest name and a null name competes like any
-    value, ranked last.  Sorting by name and folding once over the runs keeps
-    it a single built-in expression."""
-    ordered = F.array_sort(weighted, _name_first_nulls_last)
-    start = F.struct(F.lit(None).cast("string").alias("cur"), F.lit(0).cast("long").alias("cur_w"),
-                     F.lit(None).cast("string").alias("best"), F.lit(-1).cast("long").alias("best_w"),
-                     F.lit(False).alias("started"))
-
-    def step(acc: Column, x: Column) -> Column:
-        same = acc["started"] & acc["cur"].eqNullSafe(x["name"])
-        better = acc["started"] & (acc["cur_w"] > acc["best_w"])
-        return F.when(same, F.struct(acc["cur"].alias("cur"), (acc["cur_w"] + x["weight"]).alias("cur_w"),
-                                     acc["best"].alias("best"), acc["best_w"].alias("best_w"),
-                                     F.lit(True).alias("started"))) \
-            .otherwise(F.struct(x["name"].alias("cur"), x["weight"].alias("cur_w"),
-                                F.when(better, acc["cur"]).otherwise(acc["best"]).alias("best"),
-                                F.when(better, acc["cur_w"]).otherwise(acc["best_w"]).alias("best_w"),
-                                F.lit(True).alias("started")))
-
-    def finish(acc: Column) -> Column:
-        return F.when(acc["cur_w"] > acc["best_w"], acc["cur"]).otherwise(acc["best"])
-
-    return F.aggregate(ordered, start, step, finish)
+def _heaviest(gid: int, name: str) -> Column:
+    """Among grouping-set rows ``gid``, the name with the most lines; ties go
+    to the smallest name and a null name competes like any value, ranked last."""
+    key = F.struct((-F.col("_lines")).alias("w"), F.col(name).isNull().alias("n"), F.col(name).alias("v"))
+    return F.min(F.when(F.col("_gid") == gid, key)).getField("v")
 
 
 def user_line_stats(user_products: DataFrame, products_enriched: DataFrame) -> DataFrame:
-    """Per user with enriched lines: basket size, variety, reorders and favourites,
-    in one aggregate over the (user, product) table.
+    """Per user with enriched lines: basket size, variety, reorders and favourites.
 
-    Favourites weigh each of the user's products by its line count; the
-    per-user arrays hold one entry per product bought, so they are bounded by
-    the catalogue size whatever the volume of lines.
+    One grouping-sets aggregate over the (user, product) table produces, in a
+    single shuffle, the per-user totals and the lines per user and department
+    name, aisle name, aisle id and department id; a second aggregate by user
+    reads them off.  Both combine map-side, no per-user list is collected, and
+    a shopper with a third of all rows still costs one partial row per task.
     """
     names = products_enriched.select("product_id", "department_name", "aisle_name")
-    agg = (user_products.join(F.broadcast(names), "product_id", "left")
-           .groupBy("user_id").agg(
-               F.sum("lines").alias("total_items"),
-               F.sum("order_credit").alias("orders_with_lines"),
-               F.count(F.lit(1)).alias("unique_products_ordered"),
-               F.size(F.collect_set("aisle_id")).cast("long").alias("unique_aisles_shopped"),
-               F.size(F.collect_set("department_id")).cast("long").alias("unique_departments_shopped"),
-               F.sum("reorders").alias("total_reorders"),
-               F.collect_list(F.struct(F.col("department_name").alias("name"),
-                                       F.col("lines").alias("weight"))).alias("_depts"),
-               F.collect_list(F.struct(F.col("aisle_name").alias("name"),
-                                       F.col("lines").alias("weight"))).alias("_aisles")))
-    return (agg.withColumn("favorite_department", heaviest_name(F.col("_depts")))
-            .withColumn("favorite_aisle", heaviest_name(F.col("_aisles")))
+    keys = ["user_id", "department_name", "aisle_name", "aisle_id", "department_id"]
+    sets = [["user_id"], ["user_id", "department_name"], ["user_id", "aisle_name"],
+            ["user_id", "aisle_id"], ["user_id", "department_id"]]
+    # grouping_id bit i is 1 when key i is rolled up, so each set has one id.
+    ids = [sum(1 << (len(keys) - 1 - keys.index(k)) for k in keys if k not in g) for g in sets]
+    total_id, dept_id, aisle_id, aisle_key_id, dept_key_id = ids
+    grouped = (user_products.join(names, "product_id", "left")
+               .groupingSets(sets, *keys)
+               .agg(F.grouping_id().alias("_gid"), F.sum("lines").alias("_lines"),
+                    F.count(F.lit(1)).alias("_products"), F.sum("reorders").alias("_reorders"),
+                    F.sum("order_credit").alias("_orders")))
+    agg = grouped.groupBy("user_id").agg(
+        F.max(F.when(F.col("_gid") == total_id, F.col("_lines"))).alias("total_items"),
+        F.max(F.when(F.col("_gid") == total_id, F.col("_orders"))).alias("orders_with_lines"),
+        F.max(F.when(F.col("_gid") == total_id, F.col("_products"))).alias("unique_products_ordered"),
+        F.max(F.when(F.col("_gid") == total_id, F.col("_reorders"))).alias("total_reorders"),
+        F.count_if((F.col("_gid") == aisle_key_id) & F.col("aisle_id").isNotNull()).alias("unique_aisles_shopped"),
+        F.count_if((F.col("_gid") == dept_key_id) & F.col("department_id").isNotNull())
+        .alias("unique_departments_shopped"),
+        _heaviest(dept_id, "department_name").alias("favorite_department"),
+        _heaviest(aisle_id, "aisle_name").alias("favorite_aisle"))
+    return (agg
             .select("user_id",
                     F.col("total_items").alias("total_items_ever_ordered"),
                     X.ratio("total_items", "orders_with_lines", None).alias("avg_basket_size"),
@@ -214,7 +197,7 @@ def product_features(user_products: DataFrame, products_enriched: DataFrame) ->
         F.sum("first_order_lines").alias("first_order_count"),
     )
     names = products_enriched.select("product_id", "product_name", "aisle_name", "department_name")
-    feats = (agg.join(F.broadcast(names), "product_id")
+    feats = (agg.join(names, "product_id")
              .withColumns({
                  "total_orders": F.col("total_times_ordered"),
                  "product_reorder_rate": X.ratio("times_reordered", "total_times_ordered"),
@@ -235,7 +218,7 @@ def user_product_features(user_products: DataFrame, product_feats: DataFrame, k:
                                  [F.col("lines").desc(), F.col("product_id").asc()], "product_rank_for_user")
     prod = product_feats.select("product_id", "product_name", "aisle_name", "department_name",
                                 "product_reorder_rate")
-    return (ranked.join(F.broadcast(prod), "product_id", "left")
+    return (ranked.join(prod, "product_id", "left")
             .select("product_id", "user_id",
                     F.col("lines").alias("user_product_order_count"),
                     F.coalesce(F.col("reorders"), F.lit(0)).cast("long").alias("user_product_reorders"),

@@ -56,8 +56,8 @@ def training_set(lines: DataFrame, users: DataFrame, products: DataFrame, user_p
 
     Shopper features are attached to the (user, product) table first, so the
     line table is shuffled once, for the single join on (user, product).  The
-    product table is bounded by the catalogue and broadcast.  Missing matches
-    and nulls in numeric columns become 0.
+    product table has one row per product and is broadcast when Spark measures
+    it as small.  Missing matches and nulls in numeric columns become 0.
     """
     pair = user_products.select("user_id", "product_id", *PAIR_FEATURES) \
         .join(users.select("user_id", *USER_FEATURES), "user_id", "left")
@@ -65,7 +65,7 @@ def training_set(lines: DataFrame, users: DataFrame, products: DataFrame, user_p
     rows = (lines.select("user_id", "product_id", "order_id", "order_number",
                          F.col("reordered").cast("double").alias("label"), *keep)
             .join(pair, ["user_id", "product_id"], "left")
-            .join(F.broadcast(prod), "product_id", "left"))
+            .join(prod, "product_id", "left"))
     numeric = [c for c in TRAINING_COLUMNS if c not in ("user_id", "product_id", "order_id")]
     return rows.fillna(0, subset=numeric).select(*TRAINING_COLUMNS, *keep)
 

@@ -127,7 +127,7 @@ def _scaled_bits(df: DataFrame, col: str, bits: int) -> tuple[DataFrame, str]:
         ranked = values.withColumn("_r", F.dense_rank().over(Window.orderBy(F.col(col).asc_nulls_first())) - 1)
         top = ranked.agg(F.max("_r")).scalar()
         scaled = F.floor(F.col("_r") * F.lit(2 ** bits) / (top + 1)).cast("long")
-        df = df.join(F.broadcast(ranked.withColumn(name, scaled).drop("_r")), col, "left")
+        df = df.join(ranked.withColumn(name, scaled).drop("_r"), col, "left")
         return df.withColumn(name, F.coalesce(F.col(name), F.lit(0))), name
     lo = df.agg(F.min(col)).scalar()
     hi = df.agg(F.max(col)).scalar()
