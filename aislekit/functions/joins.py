@@ -1,0 +1,26 @@
+"""Size-checked broadcast of dimension tables.
+
+Without cost-based statistics Spark estimates a join's output as the product
+of its inputs, so a small dimension built from joins can look larger than a
+fact table.  Dimensions are therefore counted first (a capped count: at most
+``max_rows + 1`` rows are read) and get a broadcast hint only when they fit;
+beyond that the join stays a sort-merge join on its key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension broadcast to every task: about 2M rows of ids and names.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    """``df`` with a broadcast hint when ``small``; the hint follows later
+    selects and filters of it into the joins that use it."""
+    return F.broadcast(df) if small else df

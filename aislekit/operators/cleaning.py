@@ -53,9 +53,9 @@ def enrich_products(products: DataFrame, aisles: DataFrame, departments: DataFra
     """One row per product id with a space-trimmed name and its aisle and department names.
 
     Only U+0020 is trimmed; no-break spaces, case and accents stay.  Unknown or
-    null aisle and department ids give null names.  Join strategies are left
-    to Spark's size checks: small dimension files are broadcast, large ones
-    are joined by sort-merge.
+    null aisle and department ids give null names.  Pass aisles and
+    departments with a broadcast hint when they are small (see
+    ``functions.joins``); otherwise they are joined by sort-merge.
     """
     one = one_row_per_key(products.select("product_id", "product_name", "aisle_id", "department_id"),
                           "product_id")
@@ -104,9 +104,8 @@ def enrich_order_lines(lines: DataFrame, orders_cleaned: DataFrame, products_enr
     with order and product attributes.  No dedupe: repeated lines stay.
 
     The join to orders shuffles both sides on ``order_id`` and the catalogue is
-    joined after it, so the big shuffle carries ids only; a catalogue small
-    enough by Spark's size check is broadcast and its names are attached
-    map-side.  The result stays hash-partitioned by ``order_id``, which
+    joined after it, so the big shuffle carries ids only; a catalogue passed
+    with a broadcast hint (when its size check allows) attaches names map-side.  The result stays hash-partitioned by ``order_id``, which
     per-order aggregates reuse.
     ``keep`` passes extra line columns through (such as a line key).
     """

@@ -56,8 +56,8 @@ def training_set(lines: DataFrame, users: DataFrame, products: DataFrame, user_p
 
     Shopper features are attached to the (user, product) table first, so the
     line table is shuffled once, for the single join on (user, product).  The
-    product table has one row per product and is broadcast when Spark measures
-    it as small.  Missing matches and nulls in numeric columns become 0.
+    product table has one row per product; pass it with a broadcast hint when
+    the catalogue is small.  Missing matches and nulls in numeric columns become 0.
     """
     pair = user_products.select("user_id", "product_id", *PAIR_FEATURES) \
         .join(users.select("user_id", *USER_FEATURES), "user_id", "left")

@@ -19,6 +19,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislekit.functions import joins
 from aislekit.operators import cleaning, features
 from aislekit.session import ensure_checkpoint_dir
 from aislekit.sources import raw
@@ -75,9 +76,22 @@ class RetailData:
     def orders_cleaned(self) -> DataFrame:
         return cleaning.clean_orders(self.orders)
 
+    @cached_property
+    def catalogue_is_small(self) -> bool:
+        """Whether the product catalogue (one row per product) fits a broadcast."""
+        return joins.fits_broadcast(self.raw("products").select("product_id"))
+
+    def dim(self, df: DataFrame) -> DataFrame:
+        """A per-product table, hinted for broadcast when the catalogue is small."""
+        return joins.broadcast_if(df, self.catalogue_is_small)
+
     @cached_property
     def products_enriched(self) -> DataFrame:
-        return cleaning.enrich_products(self.raw("products"), self.raw("aisles"), self.raw("departments"))
+        aisles, departments = self.raw("aisles"), self.raw("departments")
+        small = joins.fits_broadcast(aisles) and joins.fits_broadcast(departments)
+        enriched = cleaning.enrich_products(self.raw("products"), joins.broadcast_if(aisles, small),
+                                            joins.broadcast_if(departments, small))
+        return self.dim(enriched)
 
     @cached_property
     def order_stats(self) -> DataFrame:
@@ -133,4 +147,4 @@ class RetailData:
 
     @cached_property
     def user_product_features(self) -> DataFrame:
-        return features.user_product_features(self.user_products, self.product_features)
+        return features.user_product_features(self.user_products, self.dim(self.product_features))
