@@ -33,6 +33,12 @@ RULE_COLUMNS = PAIR_COLUMNS + ["product_a_count", "product_a_support", "confiden
 
 DEFAULT_BLOCK_SIZE = 2048
 
+# Association-rule thresholds: frequent pairs, then actionable rules.
+MIN_PAIR_SUPPORT = 0.001
+RULE_MIN_SUPPORT = 0.0005
+RULE_MIN_CONFIDENCE = 0.2
+RULE_MIN_LIFT = 1.5
+
 
 def basket_arrays(lines_enriched: DataFrame) -> DataFrame:
     """One row per order: product ids and names of its lines, position by

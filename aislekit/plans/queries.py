@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislekit.functions import ranking
-from aislekit.operators import approx, basket, quality, sampling, segments
+from aislekit.operators import approx, basket, quality, reorder, sampling, segments
+from aislekit.plans import layers
 from aislekit.plans.context import RetailData
+from aislekit.plans.modeling import ReorderJobs
 from aislekit.session import workspace
 from aislekit.sources.tables import TableStore
+from aislekit.streaming import jobs
 
 # Search terms of the rule-based recommendation report.
 RECOMMENDATION_TERMS = ("Granola", "Café", "Smoky", "Carrier Bag")
 
-# Association-rule thresholds: frequent pairs, then actionable rules.
-MIN_PAIR_SUPPORT = 0.001
-RULE_MIN_SUPPORT = 0.0005
-RULE_MIN_CONFIDENCE = 0.2
-RULE_MIN_LIFT = 1.5
+MIN_PAIR_SUPPORT = basket.MIN_PAIR_SUPPORT
+RULE_MIN_SUPPORT = basket.RULE_MIN_SUPPORT
+RULE_MIN_CONFIDENCE = basket.RULE_MIN_CONFIDENCE
+RULE_MIN_LIFT = basket.RULE_MIN_LIFT
 
 
 def _data(spark: SparkSession, data_dir: str) -> RetailData:
@@ -361,7 +363,6 @@ def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 # ------------------------------------------------------------ reorder prediction
 
 def _reorder(spark: SparkSession, data_dir: str):
-    from aislekit.plans.modeling import ReorderJobs
     return ReorderJobs(spark, data_dir)
 
 
@@ -395,17 +396,14 @@ def _stand_in_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reorder_evaluation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aislekit.operators import reorder
     return reorder.evaluation_metrics(_stand_in_predictions(spark, data_dir))
 
 
 def reorder_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aislekit.operators import reorder
     return reorder.confusion_matrix(_stand_in_predictions(spark, data_dir))
 
 
 def reorder_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aislekit.operators import reorder
     jobs = _reorder(spark, data_dir)
     return reorder.feature_importance(spark, jobs.model("same_item"), reorder.SAME_ITEM_FEATURES)
 
@@ -427,37 +425,30 @@ def next_basket_reorder_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ layers and storage
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aislekit.plans import layers
     return layers.bronze_ingest_job(spark, data_dir)
 
 
 def raw_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aislekit.plans import layers
     return layers.raw_file_manifest(spark, data_dir)
 
 
 def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aislekit.plans import layers
     return layers.raw_layer_summary(spark, data_dir)
 
 
 def order_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aislekit.plans import layers
     return layers.order_snapshots(spark, data_dir)
 
 
 def gold_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aislekit.plans import layers
     return layers.gold_clustered_layout(spark, data_dir)
 
 
 def retail_layers_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aislekit.plans import layers
     return layers.retail_layers_end_to_end(spark, data_dir)
 
 
 def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aislekit.plans import layers
     return layers.rerun_after_stop(spark, data_dir)
 
 
@@ -469,31 +460,26 @@ def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, s
 
 
 def streaming_order_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aislekit.streaming import jobs
     out, ck = _stream_paths(spark, data_dir, "order_line_ingest")
     return jobs.ingest_order_lines(spark, data_dir, out, ck)
 
 
 def streaming_orders_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aislekit.streaming import jobs
     out, ck = _stream_paths(spark, data_dir, "orders_cleaned")
     return jobs.clean_orders_stream(spark, data_dir, out, ck)
 
 
 def streaming_product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aislekit.streaming import jobs
     out, ck = _stream_paths(spark, data_dir, "product_popularity")
     return jobs.product_popularity_stream(spark, data_dir, out, ck)
 
 
 def streaming_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aislekit.streaming import jobs
     out, ck = _stream_paths(spark, data_dir, "pair_counts")
     return jobs.pair_counts_stream(spark, data_dir, out, ck)
 
 
 def streaming_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aislekit.streaming import jobs
     out, ck = _stream_paths(spark, data_dir, "segment_counts")
     d = _data(spark, data_dir)
     catalogue = {n: d.raw(n) for n in ("products", "aisles", "departments")}

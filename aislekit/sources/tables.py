@@ -72,6 +72,20 @@ class TableStore:
     def tables(self, layer: str) -> list[str]:
         return [t for t in list_dirs(self.spark, f"{self.root}/{layer}") if self.is_complete(layer, t)]
 
+    def register(self, layer: str, database: str | None = None) -> list[str]:
+        """Expose the finished tables of a layer in the session catalog as
+        ``<database>.<table>`` (database ``<layer>_db`` by default), created if
+        absent and pointing at the stored files, so SQL users can query them."""
+        db = database or f"{layer}_db"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+        names = []
+        for t in self.tables(layer):
+            full = f"`{db}`.`{t}`"
+            self.spark.sql(f"DROP TABLE IF EXISTS {full}")
+            self.spark.catalog.createTable(f"{db}.{t}", path=self.path(layer, t), source="parquet")
+            names.append(f"{db}.{t}")
+        return names
+
 
 def layer_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows and columns per table of a layer, and a TOTAL row.  The per-table

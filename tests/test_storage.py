@@ -9,7 +9,7 @@ from aislekit.plans import layers
 from aislekit.plans import queries as Q
 from aislekit.plans.context import RetailData
 from aislekit.sources import raw
-from aislekit.sources.tables import (TableStore, clustered_write, read_snapshot, snapshot_history,
+from aislekit.sources.tables import (TableStore, clustered_write, layer_summary, read_snapshot, snapshot_history,
                                      write_snapshot)
 from tests.compare import assert_same_rows
 
@@ -106,3 +106,26 @@ def test_manifest_flags_missing_and_extra(spark, tmp_path):
     assert rows["aisles"].present is True
     assert rows["notes"].size_mb == 2048 / 1024 / 1024
     assert abs(rows["TOTAL"].size_mb - (rows["aisles"].size_mb + rows["notes"].size_mb)) < 1e-12
+
+
+def test_register_layer_in_catalog(spark, sf001):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="aislekit-cat-"))
+    d = RetailData(spark, sf001)
+    store.write(d.orders_cleaned, "silver", "orders_cleaned")
+    store.write(d.products_enriched, "silver", "products_enriched")
+    names = store.register("silver", "silver_test_db")
+    assert sorted(names) == ["silver_test_db.orders_cleaned", "silver_test_db.products_enriched"]
+    assert spark.table("silver_test_db.orders_cleaned").count() == d.orders_cleaned.count()
+    summary = {r.table_name: r.row_count for r in
+               layer_summary({n: store.read("silver", n) for n in store.tables("silver")}).collect()}
+    assert summary["TOTAL"] == summary["orders_cleaned"] + summary["products_enriched"]
+
+
+def test_value_counts(spark, sf001):
+    from aislekit.operators import quality
+    orders = raw.read_raw(spark, sf001, "grocery_orders")
+    rows = quality.value_counts(orders, "eval_set").collect()
+    assert sum(r["count"] for r in rows) == orders.count()
+    assert abs(sum(r.share_pct for r in rows) - 100.0) < 1e-9
+    assert [r["count"] for r in rows] == sorted((r["count"] for r in rows), reverse=True)
+    assert len(quality.value_counts(orders, "order_dow", 3).collect()) == 3
