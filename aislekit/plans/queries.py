@@ -416,6 +416,12 @@ def reorder_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reorder(spark, data_dir).batch_scores()
 
 
+def reorder_model_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder model without label leakage: features from each shopper's prior
+    orders, labels from their last order, held-out shoppers scored."""
+    return _reorder(spark, data_dir).fit_time_split()
+
+
 def next_basket_reorder_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shopper, the ten products of their history most likely to be
     reordered, by the saved 17-feature model, as next-order suggestions."""

@@ -109,3 +109,13 @@ def test_next_basket_scores(spark, fitted):
         assert [r.rec_rank for r in rs] == list(range(1, len(rs) + 1)) and len(rs) <= 10
         assert all(a.probability >= b.probability for a, b in zip(rs, rs[1:]))
         assert all((user, r.product_id) in bought for r in rs)
+
+
+def test_time_split_model_has_no_leakage_and_learns(spark, sf01):
+    jobs = ReorderJobs(spark, sf01)
+    rows = jobs.time_split_rows()
+    per_user = rows.groupBy("user_id").agg(F.count_distinct("split").alias("parts"))
+    assert per_user.filter(F.col("parts") > 1).count() == 0
+    preds = jobs.fit_time_split()
+    assert preds.count() >= 1000
+    assert reorder.roc_auc(preds, "probability") >= 0.7
