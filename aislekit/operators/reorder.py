@@ -192,3 +192,23 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+# Probability cut-offs of the threshold curve.
+CURVE_THRESHOLDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+
+
+def threshold_curve(preds: DataFrame, thresholds: Sequence[float] = CURVE_THRESHOLDS) -> DataFrame:
+    """Precision, recall and share predicted positive when ``probability``
+    above each threshold counts as a reorder, to pick an operating point.
+    One aggregate: each scored row is fanned out over the short threshold list."""
+    cut = F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold")
+    rows = preds.select("label", "probability", cut)
+    pos, yes = F.col("probability") > F.col("threshold"), F.col("label") == 1.0
+    c = rows.groupBy("threshold").agg(
+        F.count_if(pos & yes).alias("tp"), F.count_if(pos & ~yes).alias("fp"),
+        F.count_if(~pos & yes).alias("fn"), F.count(F.lit(1)).alias("rows"))
+    return c.select("threshold", "tp", "fp", "fn",
+                    X.ratio("tp", F.col("tp") + F.col("fp")).alias("precision"),
+                    X.ratio("tp", F.col("tp") + F.col("fn")).alias("recall"),
+                    X.pct(F.col("tp") + F.col("fp"), "rows").alias("predicted_positive_pct"))

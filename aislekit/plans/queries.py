@@ -416,6 +416,12 @@ def reorder_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reorder(spark, data_dir).batch_scores()
 
 
+def reorder_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and share predicted positive of the 17-feature model's
+    hold-out predictions at probability thresholds 0.1 to 0.9."""
+    return reorder.threshold_curve(_reorder(spark, data_dir).predictions("same_item"))
+
+
 def reorder_model_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reorder model without label leakage: features from each shopper's prior
     orders, labels from their last order, held-out shoppers scored."""

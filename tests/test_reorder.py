@@ -119,3 +119,19 @@ def test_time_split_model_has_no_leakage_and_learns(spark, sf01):
     preds = jobs.fit_time_split()
     assert preds.count() >= 1000
     assert reorder.roc_auc(preds, "probability") >= 0.7
+
+
+def test_threshold_curve_matches_brute_force(spark):
+    # Made-up scores and labels, with a score exactly on a threshold.
+    data = [(1.0, 0.95), (1.0, 0.55), (0.0, 0.5), (1.0, 0.2), (0.0, 0.05), (0.0, 0.65), (1.0, 0.5)]
+    preds = spark.createDataFrame(data, "label double, probability double")
+    got = {r.threshold: r for r in reorder.threshold_curve(preds, (0.1, 0.5, 0.9)).collect()}
+    for t in (0.1, 0.5, 0.9):
+        tp = sum(1 for y, p in data if p > t and y == 1.0)
+        fp = sum(1 for y, p in data if p > t and y != 1.0)
+        fn = sum(1 for y, p in data if p <= t and y == 1.0)
+        r = got[t]
+        assert (r.tp, r.fp, r.fn) == (tp, fp, fn)
+        assert r.precision == (tp / (tp + fp) if tp + fp else 0.0)
+        assert r.recall == (tp / (tp + fn) if tp + fn else 0.0)
+        assert math.isclose(r.predicted_positive_pct, 100.0 * (tp + fp) / len(data))
