@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +41,21 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def spanning_links(number: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the links between rows ``a`` and ``b`` of one task, as few as hold their groups together:
+    from each row's ``number`` to the smallest of its group."""
+    order = np.argsort(number)
+    group = np.argsort(order)
+    while len(a):
+        low = np.minimum(group[a], group[b])
+        before = group.copy()
+        np.minimum.at(group, a, low)
+        np.minimum.at(group, b, low)
+        group = group[order][group]  # jump to what the smallest member has reached
+        if (group == before).all():
+            break
+    smallest = number[order][group]
+    apart = smallest != number
+    return number[apart], smallest[apart]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislekit.llm import language, packing, secrets, token_files
+from aislekit.llm import archives, language, near_duplicates, packing, secrets, token_files, vectors
 from aislekit.llm.common import read_table
 from aislekit.llm.encoding import tokenizer_path
 from aislekit.session import checkpoint_root, new_run_id
@@ -34,3 +34,20 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{checkpoint_root(spark)}/aislekit-tokens-{new_run_id()}"
     token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_path("word_bpe_49k.json"), end_id=1)
     return token_files.read_token_files(spark, folder)
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups among the embeddings of each label."""
+    return vectors.link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the crawled pages to WARC archives and reads every record back."""
+    folder = f"{checkpoint_root(spark)}/aislekit-archives-{new_run_id()}"
+    archives.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return archives.page_records(archives.read_archives(spark, folder))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), words=3, percent=85)
