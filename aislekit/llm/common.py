@@ -18,6 +18,8 @@ HASH_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Everything in ASCII but letters and digits, for words without their punctuation.
+_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -97,16 +99,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of a text column, and the word offsets of each row.
 
-    Words are runs of bytes other than ASCII white space.  The hash is a polynomial in the bytes,
+    Words are runs of bytes other than ASCII white space, or if ``plain`` of bytes other than ASCII marks
+    and white space.  The hash is a polynomial in the bytes,
     taken from running sums, so no Python code runs per word.
     """
     n = len(data)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    word = ~_SPACE[data]
+    word = ~(_MARK if plain else _SPACE)[data]
     cut = np.zeros(n + 1, bool)
     cut[offsets] = True
     first, last = word.copy(), word.copy()

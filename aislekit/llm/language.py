@@ -87,6 +87,12 @@ class LanguageModel:
             score[rows] *= p
         return list(found), score
 
+    def label(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        """Language and score of each text; without letters, ``und`` and 0."""
+        found, score = self.predict(features(texts))
+        letters = [bool(t) and _LETTER.search(t) is not None for t in texts.to_pylist()]
+        return [f if there else UNKNOWN for f, there in zip(found, letters)], np.where(letters, score, 0.0)
+
 
 def fit_language_model(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learns from ``text`` and ``lang`` of the given rows; those without either are ignored.
@@ -132,9 +138,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def label(batches):
         for batch in slices(batches):
-            found, score = model.predict(features(batch["text"]))
-            letters = np.array([bool(t) and _LETTER.search(t) is not None for t in batch["text"].to_pylist()], bool)
-            found = [f if there else UNKNOWN for f, there in zip(found, letters)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string()), pa.array(np.where(letters, score, 0.0))], schema.names)
+            found, score = model.label(batch["text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string()), pa.array(score)], schema.names)
 
     return kept.mapInArrow(label, schema)
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` without null texts and texts without letters; all columns stay.
+
+    Every text with letters gets one of the learned languages, so without any learned language none stays.
+    """
+    if not model.families:
+        return docs.limit(0)
+
+    def keep(batches):
+        for batch in slices(batches):
+            known = [f != UNKNOWN for f in model.label(batch["text"])[0]]
+            yield batch.filter(pa.array(known, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

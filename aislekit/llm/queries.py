@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislekit.llm import archives, language, near_duplicates, packing, secrets, token_files, vectors
+from aislekit.llm import archives, language, leaks, near_duplicates, packing, repeats, secrets, token_files, vectors
 from aislekit.llm.common import read_table
 from aislekit.llm.encoding import tokenizer_path
 from aislekit.session import checkpoint_root, new_run_id
@@ -51,3 +51,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), words=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 13-word runs that earlier documents have."""
+    left = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that training documents hold."""
+    return leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
