@@ -8,6 +8,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislekit.session import checkpoint_root, new_run_id
 
@@ -16,6 +17,9 @@ SLICE_BYTES = 4 << 20
 # Bytes whose words are hashed together, small enough to stay in the processor's cache.
 HASH_BYTES = 1 << 19
 
+# Size of the bitmap by which rows are sifted before a join.
+FILTER_BITS = 1 << 26
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 # Everything in ASCII but letters and digits, for words without their punctuation.
@@ -39,6 +43,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def likely_among(df: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+    """The rows of ``df`` that may have one of the ``ids``; some others stay, so a join must follow.
+
+    Spares the join the shuffle of most large rows.  The ids become a bitmap of at most FILTER_BITS
+    (8 MB), whatever their number; with very many ids it merely lets more rows through.
+    """
+    bit = F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(FILTER_BITS))
+    bits = ids.select(bit.alias("_bit")).groupBy(F.floor(F.col("_bit") / 32768).alias("_part")).agg(F.bitmap_construct_agg(F.col("_bit") % 32768).alias("_map"))
+    marked = df.withColumn("_bit", bit).withColumn("_part", F.floor(F.col("_bit") / 32768)).join(F.broadcast(bits), "_part")
+    byte = F.conv(F.hex(F.expr("substring(_map, cast(_bit % 32768 div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    return marked.where(byte.bitwiseAND(F.expr("shiftleft(1, cast(_bit % 8 as int))")) != 0).select(df.columns)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``most`` text bytes (or one row)."""
     for batch in batches:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislekit.llm.common import hash_runs, hash_words, mix, slices, stored, text_bytes
+from aislekit.llm.common import hash_runs, hash_words, likely_among, mix, slices, stored, text_bytes
 from aislekit.llm.components import connected_components, spanning_links
 
 # Values in a chunk, of which one may differ.
@@ -101,7 +101,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             sets = [s.tobytes() for s in shingle_sets(batch["text"], words)]
             yield batch.set_column(batch.schema.get_field_index("text"), "shingles", pa.array(sets, pa.binary()))
 
-    chosen = docs.join(dealt, "doc_id").select("doc_id", "family", "bundle", "block", "blocks", "text")
+    chosen = likely_among(docs, families).join(dealt, "doc_id").select("doc_id", "family", "bundle", "block", "blocks", "text")
     chosen = chosen.mapInArrow(with_sets, "doc_id long, family long, bundle long, block int, blocks int, shingles binary")
     met = chosen.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
