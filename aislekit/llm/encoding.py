@@ -8,7 +8,11 @@ from array import array
 from functools import lru_cache
 
 # Words remembered per Python worker; others are encoded again, so results don't depend on it.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 300_000
+# Marks that part from a letter before them.
+_MARKS = ".,;:!?#$%&*()"
+# Lower case of these depends on the library.
+_OWN_CASE = "\u03a3\u0130"
 # White space that may join neighbouring spaces into one token, or that libraries class differently.
 _ODD_SPACE = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
 _RUNS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
@@ -44,21 +48,26 @@ class WordEncoder:
         if any(c in text for c in _ODD_SPACE):
             return [text]
         if self.drops_space:
+            if not any(c in text for c in _OWN_CASE):
+                text = text.lower()
             return text.replace("\n", " ").split(" ")
         if "  " in text:
             return _RUNS.findall(text)
         return text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
 
     def _add(self, words: set[str]) -> None:
-        """Encodes new words; one stop or comma after a letter is always a token's start, so it is looked up apart."""
+        """Encodes new words; marks after a letter are tokens of their own, so word and marks are looked up apart."""
         cache, stems = self.cache, {}
         for w in words:
-            if w[-1:] in (".", ",") and w[-2:-1].isalpha():
-                stems[w] = w[:-1]
-        fresh = list(words.difference(stems).union(s for s in stems.values() if s not in cache))
+            if w[-1:] in _MARKS:
+                stem = w.rstrip(_MARKS)
+                if stem[-1:].isalpha():
+                    stems[w] = stem
+        parts = words.difference(stems)
+        parts.update(stems.values(), [w[len(stem):] for w, stem in stems.items()])
+        fresh = list(parts.difference(cache))
         cache.update(zip(fresh, self._whole(fresh)))
-        ends = dict(zip(".,", self._whole([".", ","])))
-        cache.update((w, cache[s] + ends[w[-1]]) for w, s in stems.items())
+        cache.update([(w, cache[stem] + cache[w[len(stem):]]) for w, stem in stems.items()])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of every text; a null text has none."""

@@ -31,7 +31,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int = 0, capacity: in
     end = np.uint32(end_id).tobytes()
 
     def cut(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, most=1 << 20):
             rows: list[list] = [[] for _ in range(5 + keep_ids)]
             for doc, ids in zip(batch["doc_id"].to_pylist(), encoder(vocabulary).encode(batch["text"].to_pylist())):
                 ids += end

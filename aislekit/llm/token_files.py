@@ -37,7 +37,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     def write(batches):
         name, store, path = uuid.uuid4().hex, *fs.FileSystem.from_uri(folder)
         ends, ids, out = [np.zeros(1, np.int64)], [], None
-        for batch in slices(batches):
+        for batch in slices(batches, most=1 << 20):
             if out is None:
                 store.create_dir(path)
                 out = store.open_output_stream(f"{path}/{name}.tokens")
