@@ -61,7 +61,7 @@ class WordEncoder:
         for w in words:
             if w[-1:] in _MARKS:
                 stem = w.rstrip(_MARKS)
-                if stem[-1:].isalpha():
+                if stem[-1:].isalpha() and stem[-1] < "\u0130":  # others may end in an accent of its own
                     stems[w] = stem
         parts = words.difference(stems)
         parts.update(stems.values(), [w[len(stem):] for w, stem in stems.items()])
