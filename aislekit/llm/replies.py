@@ -5,25 +5,17 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislekit.llm.common import stored
+
 # Marks before a quoted line, as in "> > text".
 MARKS = r"^((?:>[ \t]?)+)"
 # A line that introduces a quotation.
 ATTRIBUTION = r"(?i)^on .{1,200} wrote:\s*$"
 
 
-def _levels(text: Column) -> Column:
-    """The text at each quote level, from the message's own words to the deepest quotation."""
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), lambda line: F.struct(
-        F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 1), "[^>]", "")).alias("depth"), F.regexp_replace(line, MARKS, "").alias("words")))
-    lines = F.filter(lines, lambda x: ~x["words"].rlike(ATTRIBUTION))
-    deepest = F.coalesce(F.array_max(F.transform(lines, lambda x: x["depth"])), F.lit(0))
-    return F.transform(F.sequence(F.lit(0), deepest), lambda d: F.trim(F.array_join(
-        F.transform(F.filter(lines, lambda x: x["depth"] == d), lambda x: x["words"]), "\n")))
-
-
 def _key(text: Column) -> Column:
     """Equal for texts that differ in case and white space only."""
     return F.sha2(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))), 256)
@@ -43,11 +35,16 @@ def conversations_from_replies(messages: DataFrame) -> DataFrame:
     third of all threads adds no rows, and adaptive execution can split its replies.
     """
     read = messages.select("message_id", "role", "text").where("message_id is not null").distinct()
-    read = read.withColumn("levels", F.filter(_levels(F.col("text")), lambda x: x != "")).where("size(levels) > 0")
-    read = read.withColumn("keys", F.transform("levels", _key))
-    after = lambda k: F.coalesce(F.get("keys", k + 1), F.lit(""))
-    passages = read.select("message_id", "role", F.posexplode("levels").alias("depth", "words"), "keys")
-    passages = passages.select("message_id", "role", "depth", "words", F.get("keys", F.col("depth")).alias("key"), after(F.col("depth")).alias("next"))
+    lines = read.select("message_id", "role", F.posexplode(F.split("text", r"\r?\n")).alias("at", "line"))
+    lines = lines.select("message_id", "role", "at", F.regexp_extract("line", MARKS, 1).alias("marks"), F.regexp_replace("line", MARKS, "").alias("words"))
+    lines = lines.where(~F.col("words").rlike(ATTRIBUTION)).withColumn("depth", F.length(F.regexp_replace("marks", "[^>]", "")))
+    passages = lines.groupBy("message_id", "role", "depth").agg(F.sort_array(F.collect_list(F.struct("at", "words"))).alias("lines"))
+    passages = passages.withColumn("words", F.trim(F.array_join(F.col("lines.words"), "\n"))).drop("lines").where("words <> ''")
+    # The passages are read by several branches below.
+    passages = stored(passages.withColumn("key", _key(F.col("words"))), "passages")
+    message = Window.partitionBy("message_id", "role")
+    passages = passages.withColumn("next", F.coalesce(F.lead("key").over(message.orderBy("depth")), F.lit("")))
+    passages = passages.withColumn("newest", F.min("depth").over(message)).where("newest = 0").drop("newest")
 
     own = passages.where("depth = 0")
     original = F.struct("message_id", "role", F.col("words").alias("text"))
