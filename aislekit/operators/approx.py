@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 DEFAULT_RSD = 0.01
 
 
-def product_reach(lines_enriched: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+# Log2 of the buckets in a product's sketch: errors of about 1%, and little memory for rare products.
+REACH_BITS = 14
+
+
+def product_reach(lines_enriched: DataFrame, bits: int = REACH_BITS) -> DataFrame:
     """Exact lines and estimated distinct users and orders per product.
     Estimates are capped at the line count, which bounds them from above."""
     agg = lines_enriched.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("user_id", rsd).alias("_u"),
-        F.approx_count_distinct("order_id", rsd).alias("_o"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits)).alias("_u"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", bits)).alias("_o"))
     return agg.select("product_id", "lines", F.least("_u", "lines").alias("approx_users"),
                       F.least("_o", "lines").alias("approx_orders"))
 

@@ -60,29 +60,27 @@ def sampling_plan(orders: DataFrame, lines: DataFrame, ideal: float = 7e6, low:
     return out.withColumn("within_target", F.col("expected_lines").between(low, high))
 
 
-def user_sample_checks(orders: DataFrame, lines: DataFrame, sample: DataFrame,
+def user_sample_checks(orders: DataFrame, lines: DataFrame, sample: DataFrame, users: DataFrame,
                        low: float = 5e6, high: float = 1e7) -> DataFrame:
     """Size, user and product coverage, complete histories and basket drift of a sample.
 
-    Lines and sampled lines are counted per order, orders rolled up per user,
-    and users rolled up into one row: three aggregates, no driver round trips.
+    ``users`` are the shoppers that were drawn.  An order id whose headers name several shoppers counts
+    for each of them, and once in the numbers of lines and orders.
     """
-    order_users = (orders.filter(F.col("order_id").isNotNull())
-                   .groupBy("order_id").agg(F.max("user_id").alias("user_id")))
+    order_users = orders.select("order_id", "user_id").dropna().distinct()
     all_orders = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"))
     smp_orders = sample.groupBy("order_id").agg(F.count(F.lit(1)).alias("_slines"))
-    per_order = all_orders.join(smp_orders, "order_id", "left").join(order_users, "order_id", "left")
-    per_user = per_order.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_orders"), F.count("_slines").alias("_sorders"),
-        F.sum("_lines").alias("_lines"), F.sum("_slines").alias("_slines"))
-    known = F.col("user_id").isNotNull()
-    totals = per_user.agg(
-        F.count_if(known).alias("users_with_lines"),
-        F.count_if(known & (F.col("_sorders") > 0)).alias("sampled_users"),
-        F.count_if(known & (F.col("_sorders") > 0) & (F.col("_sorders") == F.col("_orders")))
-        .alias("complete_users"),
+    per_order = all_orders.join(smp_orders, "order_id", "left")
+    per_user = per_order.join(order_users, "order_id").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_orders"), F.count("_slines").alias("_sorders"))
+    drawn = users.dropna().select("user_id", F.lit(True).alias("_drawn"))
+    shoppers = per_user.join(drawn, "user_id", "left").agg(F.struct(
+        F.count(F.lit(1)).alias("users_with_lines"), F.count("_drawn").alias("sampled_users"),
+        F.count_if(F.col("_drawn") & (F.col("_sorders") == F.col("_orders"))).alias("complete_users"))).scalar()
+    totals = per_order.agg(
         F.sum("_lines").alias("lines"), F.coalesce(F.sum("_slines"), F.lit(0)).alias("sampled_lines"),
-        F.sum("_orders").alias("orders"), F.sum("_sorders").alias("sampled_orders"))
+        F.count(F.lit(1)).alias("orders"), F.count("_slines").alias("sampled_orders"))
+    totals = totals.withColumn("_shoppers", shoppers).select("*", "_shoppers.*")
     products = lines.agg(F.count_distinct("product_id")).scalar()
     sampled_products = sample.agg(F.count_distinct("product_id")).scalar()
     drift = F.abs(X.ratio("sampled_lines", "sampled_orders", 0.0) - X.ratio("lines", "orders", 0.0))

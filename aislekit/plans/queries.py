@@ -258,14 +258,14 @@ def user_rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return basket.department_pair_affinity(d.lines_enriched, d.raw("departments"))
+    return basket.department_pair_affinity(d.order_products, d.raw("departments"))
 
 
 def aisle_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aisles shopped in the same order, with support and lift: a finer
     store-layout view than departments."""
     d = _data(spark, data_dir)
-    return basket.aisle_pair_affinity(d.lines_enriched, d.raw("aisles"))
+    return basket.aisle_pair_affinity(d.order_products, d.raw("aisles"))
 
 
 def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,7 +334,7 @@ def bronze_user_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_sample_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return sampling.user_sample_checks(d.orders, d.lines, user_sample(d))
+    return sampling.user_sample_checks(d.orders, d.lines, user_sample(d), sampling.sampled_users(d.orders))
 
 
 def line_sample_tenth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -71,9 +72,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def dataset_tag(data_dir: str) -> str:
-    """A folder-safe name for an input folder, so outputs of different inputs never mix."""
-    tag = re.sub(r"[^A-Za-z0-9_.-]+", "_", data_dir.rstrip("/"))
-    return tag.strip("_")[-120:] or "data"
+    """A folder-safe name for an input folder: its last part, for readers, and a hash of the whole path,
+    so outputs of different inputs never mix."""
+    path = data_dir.rstrip("/")
+    name = re.sub(r"[^A-Za-z0-9.-]+", "_", path.rsplit("/", 1)[-1]).strip("_") or "data"
+    return f"{name[-60:]}-{sha256(path.encode()).hexdigest()[:16]}"
 
 
 WORKSPACE_CONF = "spark.aislekit.workspace"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aislekit import schemas
+from aislekit.sources.tables import list_files
 
 LINE_KEY = "line_key"
 
@@ -103,19 +104,11 @@ def file_manifest(spark: SparkSession, data_dir: str, expected: list[str]) -> Da
 
     One row per expected table name and per other file or table folder found
     (its base name without extension; part files of a folder are summed), plus
-    a ``TOTAL`` row.  The listing runs as a Spark job over file metadata only:
-    the binary-file source does not read contents that are not selected.
+    a ``TOTAL`` row.  Only the file system's listing is read, so empty files count as present.
+    Names that start with ``_`` or ``.`` are skipped.
     """
-    root = data_dir.rstrip("/")
-    files = (spark.read.format("binaryFile")
-             .option("recursiveFileLookup", "true")
-             .load(root)
-             .select("path", "length"))
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _regex_tail(root) + "/", "")
-    top = F.split(rel, "/").getItem(0)
-    name = F.regexp_replace(top, r"\.[^.]*$", "")
-    found = (files.withColumn("file_name", name)
-             .filter(~F.col("file_name").startswith("_") & ~F.col("file_name").startswith("."))
+    found = (spark.createDataFrame(list_files(spark, data_dir), "path string, length long")
+             .withColumn("file_name", F.regexp_replace(F.split("path", "/").getItem(0), r"\.[^.]*$", ""))
              .groupBy("file_name")
              .agg(F.sum("length").alias("bytes")))
     wanted = spark.createDataFrame([(n,) for n in expected], "file_name string")
@@ -127,10 +120,3 @@ def file_manifest(spark: SparkSession, data_dir: str, expected: list[str]) -> Da
         F.lit("TOTAL").alias("file_name"), F.coalesce("size_mb", F.lit(0.0)).alias("size_mb"),
         F.lit(True).alias("present"))
     return rows.unionByName(total)
-
-
-def _regex_tail(path: str) -> str:
-    import re
-    tail = path.split("://", 1)[-1]
-    tail = tail.replace("file:", "", 1)
-    return re.escape(tail)

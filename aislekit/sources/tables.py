@@ -34,6 +34,19 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
                   and not s.getPath().getName().startswith(("_", ".")))
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Files below ``path`` as relative paths with their sizes (file-system metadata only), without
+    those that have a part starting with ``_`` or ``.``."""
+    fs, p = _fs(spark, path)
+    root, out, files = fs.makeQualified(p).toUri().getPath(), [], fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        name = status.getPath().toUri().getPath()[len(root):].strip("/")
+        if not any(part.startswith(("_", ".")) for part in name.split("/")):
+            out.append((name, status.getLen()))
+    return out
+
+
 def touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
