@@ -5,7 +5,7 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.llm.common import stored
@@ -18,7 +18,7 @@ ATTRIBUTION = r"(?i)^on .{1,200} wrote:\s*$"
 
 def _key(text: Column) -> Column:
     """Equal for texts that differ in case and white space only."""
-    return F.sha2(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))), 256)
+    return F.md5(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))))
 
 
 def conversations_from_replies(messages: DataFrame) -> DataFrame:
@@ -34,17 +34,20 @@ def conversations_from_replies(messages: DataFrame) -> DataFrame:
     Originals are reduced to one row per key before they are joined, so a first message shared by a
     third of all threads adds no rows, and adaptive execution can split its replies.
     """
-    read = messages.select("message_id", "role", "text").where("message_id is not null").distinct()
-    lines = read.select("message_id", "role", F.posexplode(F.split("text", r"\r?\n")).alias("at", "line"))
-    lines = lines.select("message_id", "role", "at", F.regexp_extract("line", MARKS, 1).alias("marks"), F.regexp_replace("line", MARKS, "").alias("words"))
-    lines = lines.where(~F.col("words").rlike(ATTRIBUTION)).withColumn("depth", F.length(F.regexp_replace("marks", "[^>]", "")))
-    passages = lines.groupBy("message_id", "role", "depth").agg(F.sort_array(F.collect_list(F.struct("at", "words"))).alias("lines"))
-    passages = passages.withColumn("words", F.trim(F.array_join(F.col("lines.words"), "\n"))).drop("lines").where("words <> ''")
-    # The passages are read by several branches below.
-    passages = stored(passages.withColumn("key", _key(F.col("words"))), "passages")
-    message = Window.partitionBy("message_id", "role")
-    passages = passages.withColumn("next", F.coalesce(F.lead("key").over(message.orderBy("depth")), F.lit("")))
-    passages = passages.withColumn("newest", F.min("depth").over(message)).where("newest = 0").drop("newest")
+    once = lambda column: F.explode(F.array(column))  # a generator's result is computed once, however often it is used
+    message = [F.col("message_id"), F.col("role")]
+    lines = F.transform(F.split("text", r"\r?\n"), lambda line: F.struct(
+        F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 1), "[^>]", "")).alias("depth"), F.regexp_replace(line, MARKS, "").alias("words")))
+    read = messages.where("message_id is not null and text is not null").select(*message, once(lines).alias("lines"))
+    levels = F.transform(F.sequence(F.lit(0), F.array_max("lines.depth")), lambda d: F.trim(F.array_join(
+        F.transform(F.filter("lines", lambda x: (x["depth"] == d) & ~x["words"].rlike(ATTRIBUTION)), lambda x: x["words"]), "\n")))
+    read = read.select(*message, once(levels).alias("levels")).where("levels[0] <> ''")
+    read = read.select(*message, once(F.filter("levels", lambda x: x != "")).alias("levels"))
+    read = read.select(*message, "levels", once(F.transform("levels", _key)).alias("keys"))
+    passages = read.select(*message, "keys", F.posexplode("levels").alias("depth", "words"))
+    passages = passages.select(*message, "depth", "words", F.get("keys", F.col("depth")).alias("key"),
+                               F.coalesce(F.get("keys", F.col("depth") + 1), F.lit("")).alias("next"))
+    passages = stored(passages, "passages")  # several branches below read it
 
     own = passages.where("depth = 0")
     original = F.struct("message_id", "role", F.col("words").alias("text"))
@@ -56,7 +59,7 @@ def conversations_from_replies(messages: DataFrame) -> DataFrame:
     answered = passages.where("depth = 1").select("key", "next").distinct()
     leaves = own.join(answered, ["key", "next"], "left_anti").select("message_id", "depth", original.alias("turn"))
     turns = leaves.unionByName(quoted.select("message_id", "depth", turn.alias("turn")))
-    ordered = F.transform(F.sort_array(F.collect_list(F.struct((-F.col("depth")).alias("order"), "turn"))), lambda x: x["turn"])
-    threads = turns.groupBy("message_id").agg(F.min("depth").alias("newest"), ordered.alias("turns")).where("newest = 0")
+    ordered = F.transform(F.sort_array(F.collect_set(F.struct((-F.col("depth")).alias("order"), "turn"))), lambda x: x["turn"])
+    threads = turns.groupBy("message_id").agg(F.min("depth").alias("newest"), ordered.alias("turns")).where("newest = 0").drop("newest")
     chat = F.array_join(F.transform("turns", lambda t: F.concat(F.lit("<|"), F.coalesce(t["role"], F.lit("unknown")), F.lit("|>\n"), t["text"])), "\n")
     return threads.select("message_id", F.size("turns").alias("n_turns"), "turns", chat.alias("chat"))
