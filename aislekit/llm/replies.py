@@ -22,17 +22,16 @@ def _key(text: Column) -> Column:
 
 
 def conversations_from_replies(messages: DataFrame) -> DataFrame:
-    """One conversation per message that nobody quotes: message_id, n_turns, turns and chat.
+    """Threads of messages in reply order: conversation_id, n_turns, turns and chat.
 
-    ``messages`` has message_id, role and text.  Every quoted passage is looked up among the messages'
-    own words, first together with the passage that it quotes itself, then alone; of equal messages the
-    smallest message_id stands for all.  ``turns`` (message_id, role, text) runs from the oldest message
-    to the reply and holds no quotations; a passage whose message is missing keeps its quoted words and
-    has null message_id and role.  Levels without words are left out, and a message without any words
-    gives no conversation.  Repeated rows count once; other columns are ignored.
-
-    Originals are reduced to one row per key before they are joined, so a first message shared by a
-    third of all threads adds no rows, and adaptive execution can split its replies.
+    ``messages`` has message_id (rising with time), role and text.  The passage that a message quotes
+    first is looked up among the earlier messages' own words, together with the passage quoted inside it
+    or else alone, and its message becomes the parent.  ``turns`` (message_id, role, text) runs from the
+    first message through its replies and holds no quotations.  Where the quoted message is missing, or
+    several messages have the same words, the reply opens a conversation of its own behind the quoted
+    words (with null message_id), so an opening that a third of all threads share doesn't tie them into
+    one; such openings are not repeated alone.  Messages without words of their own are left out.
+    Repeated rows count once; other columns are ignored.
     """
     once = lambda column: F.explode(F.array(column))  # a generator's result is computed once, however often it is used
     message = [F.col("message_id"), F.col("role")]
@@ -49,17 +48,36 @@ def conversations_from_replies(messages: DataFrame) -> DataFrame:
                                F.coalesce(F.get("keys", F.col("depth") + 1), F.lit("")).alias("next"))
     passages = stored(passages, "passages")  # several branches below read it
 
-    own = passages.where("depth = 0")
-    original = F.struct("message_id", "role", F.col("words").alias("text"))
-    exact = own.groupBy("key", "next").agg(F.min(original).alias("exact"))
-    alone = own.groupBy("key").agg(F.min(original).alias("alone"))
-    quoted = passages.where("depth > 0").join(exact, ["key", "next"], "left").join(alone, "key", "left")
-    turn = F.coalesce("exact", "alone", F.struct(F.lit(None).cast(messages.schema["message_id"].dataType).alias("message_id"),
-                                                 F.lit(None).cast("string").alias("role"), F.col("words").alias("text")))
-    answered = passages.where("depth = 1").select("key", "next").distinct()
-    leaves = own.join(answered, ["key", "next"], "left_anti").select("message_id", "depth", original.alias("turn"))
-    turns = leaves.unionByName(quoted.select("message_id", "depth", turn.alias("turn")))
-    ordered = F.transform(F.sort_array(F.collect_set(F.struct((-F.col("depth")).alias("order"), "turn"))), lambda x: x["turn"])
-    threads = turns.groupBy("message_id").agg(F.min("depth").alias("newest"), ordered.alias("turns")).where("newest = 0").drop("newest")
+    own = passages.where("depth = 0").select("message_id", "role", "words", "key", "next").dropDuplicates(["message_id"])
+    one = lambda name: F.struct(F.min("message_id").alias("id"), F.min("role").alias("role"), F.count("*").alias("n")).alias(name)
+    quotes = passages.where("depth = 1").select("message_id", F.col("words").alias("quoted"), "key", "next").dropDuplicates(["message_id"])
+    found = quotes.join(own.groupBy("key", "next").agg(one("exact")), ["key", "next"], "left").join(own.groupBy("key").agg(one("alone")), "key", "left")
+    found = found.select("message_id", "key", "quoted", F.coalesce("exact", "alone").alias("o"))
+    linked = F.coalesce((F.col("o.n") == 1) & (F.col("o.id") < F.col("message_id")), F.lit(False))
+    found = stored(found.select("message_id", "key", "quoted", F.col("o.role").alias("quoted_role"), F.when(linked, F.col("o.id")).alias("parent")), "quotes")
+
+    places = _places(found.where("parent is not null").select("message_id", "parent"))
+    openings = found.where("parent is null").select("message_id", F.struct(F.lit(-1).alias("place"), F.lit(None).cast("long").alias("message_id"), F.col("quoted_role").alias("role"), F.col("quoted").alias("text")).alias("turn"))
+    shared = found.where("parent is null").select("key").distinct()
+    heads = own.join(places, "message_id", "left_anti").join(found.select("message_id"), "message_id", "left_anti").join(shared, "key", "left_anti")
+    first = heads.select("message_id").union(openings.select("message_id")).select("message_id", F.col("message_id").alias("first"), F.lit(0).alias("place"))
+    turn = F.struct("place", F.col("message_id").cast("long").alias("message_id"), "role", F.col("words").alias("text"))
+    turns = own.join(first.union(places), "message_id").select(F.col("first").alias("conversation_id"), turn.alias("turn")).union(openings)
+    threads = turns.groupBy("conversation_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    threads = threads.withColumn("turns", F.transform("turns", lambda t: F.struct(t["message_id"].alias("message_id"), t["role"].alias("role"), t["text"].alias("text"))))
     chat = F.array_join(F.transform("turns", lambda t: F.concat(F.lit("<|"), F.coalesce(t["role"], F.lit("unknown")), F.lit("|>\n"), t["text"])), "\n")
-    return threads.select("message_id", F.size("turns").alias("n_turns"), "turns", chat.alias("chat"))
+    return threads.select("conversation_id", F.size("turns").alias("n_turns"), "turns", chat.alias("chat"))
+
+
+def _places(links: DataFrame) -> DataFrame:
+    """For each reply (message_id, parent) the first message of its thread and the number of steps to it.
+
+    Every round doubles the steps looked back, so a thread of a thousand replies takes ten rounds.
+    """
+    up = stored(links.select("message_id", F.col("parent").alias("first"), F.lit(1).alias("place")), "threads")
+    while True:
+        further = up.select(F.col("message_id").alias("first"), F.col("first").alias("_first"), F.col("place").alias("_place"))
+        step = up.join(further, "first", "left")
+        if step.where("_first is not null").isEmpty():
+            return up
+        up = stored(step.select("message_id", F.coalesce("_first", "first").alias("first"), (F.col("place") + F.coalesce("_place", F.lit(0))).alias("place")), "threads")

@@ -233,11 +233,11 @@ def test_replies_become_conversations(spark):
     ask, answer = "Where is it?\nPlease say.", "In the  hall."
     mails = [(1, "ann", ask), (2, "bob", f"{answer}\nOn Monday, ann wrote:\n> Where is it? Please\n> say."), (3, "ann", f"Thanks\n> In the hall.\n>> {ask.splitlines()[0]}\n>> Please say."),
              (4, "eve", "Lost\n> a mail nobody has"), (5, "eve", None), (6, "eve", "> only quoted words"), (7, None, "alone"), (7, None, "alone")]
-    got = {r.message_id: [(t.message_id, t.role, t.text) for t in r.turns] for r in
+    mails += [(k, "ann", "Hello") for k in (20, 21)] + [(k, "bob", f"Hi {k}\n> Hello") for k in (22, 23)]
+    got = {r.conversation_id: [(t.message_id, t.role, t.text) for t in r.turns] for r in
            replies.conversations_from_replies(spark.createDataFrame(mails, "message_id long, role string, text string")).collect()}
-    assert got[3] == [(1, "ann", ask), (2, "bob", answer), (3, "ann", "Thanks")]
-    assert got[4] == [(None, None, "a mail nobody has"), (4, "eve", "Lost")]
-    assert got[7] == [(7, None, "alone")] and 1 not in got and 2 not in got and 5 not in got
+    assert got == {1: [(1, "ann", ask), (2, "bob", answer), (3, "ann", "Thanks")], 4: [(None, None, "a mail nobody has"), (4, "eve", "Lost")], 7: [(7, None, "alone")],
+                   22: [(None, "ann", "Hello"), (22, "bob", "Hi 22")], 23: [(None, "ann", "Hello"), (23, "bob", "Hi 23")]}
 
 
 def test_empty_tables(spark, docs):
