@@ -127,7 +127,8 @@ def pair_counts(order_products: DataFrame, baskets: DataFrame, products: DataFra
     items = order_products.select("order_id", "product_id")
     if min_support is not None:
         frequent = item_counts(order_products).filter(F.col("product_count") / n >= F.lit(min_support))
-        items = items.join(frequent.select("product_id"), "product_id", "left_semi")
+        # At most (mean basket size / min_support) products can be this frequent, however many orders there are.
+        items = items.join(F.broadcast(frequent.select("product_id")), "product_id", "left_semi")
     counts = (_pair_rows(items, block_size)
               .groupBy("product_a_id", "product_b_id")
               .agg(F.count(F.lit(1)).alias("pair_count"))
@@ -240,16 +241,19 @@ def user_rule_recommendations(user_products: DataFrame, rules: DataFrame, produc
     products they bought; ``score`` is the best lift, ``support_orders`` the
     number of the shopper's products leading to it.
 
-    The rule table is small next to the shopper table; candidates per shopper
-    are bounded by the catalogue, so the per-shopper ranking stays small.
+    ``user_products`` has one row per shopper and product.  Rules come from
+    frequent pairs, of which there are at most (mean pairs per basket / minimum
+    support) at any number of orders, so they are broadcast and a product that
+    most shoppers buy is not gathered in one task.  Candidates per shopper are
+    bounded by the catalogue, so the per-shopper ranking stays small.
     """
-    bought = user_products.select("user_id", "product_id").distinct()
+    bought = user_products.select("user_id", "product_id")
     r = rules.select(F.col("product_a_id").alias("product_id"), F.col("product_b_id").alias("candidate"), "lift")
-    cand = (bought.join(r, "product_id")
+    cand = (bought.join(F.broadcast(r), "product_id")
             .join(bought.select("user_id", F.col("product_id").alias("candidate")),
                   ["user_id", "candidate"], "left_anti")
             .groupBy("user_id", "candidate")
-            .agg(F.max("lift").alias("score"), F.count_distinct("product_id").alias("support_orders")))
+            .agg(F.max("lift").alias("score"), F.count("product_id").alias("support_orders")))
     top = ranking.top_n_within(cand, ["user_id"], [F.col("score").desc(), F.col("candidate").asc()], k, "rec_rank")
     names = products.select(F.col("product_id").alias("candidate"), "product_name")
     return (top.join(names, "candidate", "left")

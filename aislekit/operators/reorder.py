@@ -16,7 +16,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislekit.functions import expressions as X
@@ -56,8 +56,8 @@ def training_set(lines: DataFrame, users: DataFrame, products: DataFrame, user_p
 
     Shopper features are attached to the (user, product) table first, so the
     line table is shuffled once, for the single join on (user, product).  The
-    product table has one row per product; pass it with a broadcast hint when
-    the catalogue is small.  Missing matches and nulls in numeric columns become 0.
+    product table has one row per product; pass a stored one, whose size Spark
+    knows when it chooses the join.  Missing matches and nulls in numeric columns become 0.
     """
     pair = user_products.select("user_id", "product_id", *PAIR_FEATURES) \
         .join(users.select("user_id", *USER_FEATURES), "user_id", "left")
@@ -212,3 +212,44 @@ def threshold_curve(preds: DataFrame, thresholds: Sequence[float] = CURVE_THRESH
                     X.ratio("tp", F.col("tp") + F.col("fp")).alias("precision"),
                     X.ratio("tp", F.col("tp") + F.col("fn")).alias("recall"),
                     X.pct(F.col("tp") + F.col("fp"), "rows").alias("predicted_positive_pct"))
+
+
+def lift_by_decile(predictions: DataFrame, parts: int = 10, cells: int = 10_000) -> DataFrame:
+    """Reorder rate of ``parts`` equal groups of predictions, the highest probabilities first.
+
+    Group sizes differ by at most one, larger groups first; ``lift`` compares a
+    group's reorder rate with that of all rows.  Rows are never sorted in one
+    task: equal (probability, label) rows are counted first, the counts are
+    ordered within ``cells`` ranges of probability, and a running total over the
+    ranges gives each count its place.  A count that spans a border is divided.
+    """
+    total = predictions.agg(F.count(F.lit(1))).scalar()
+    base_rate = predictions.agg(F.avg(F.when(F.col("label") == 1, 1.0).otherwise(0.0))).scalar()
+    counts = (predictions.groupBy("probability", "label").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_cell", F.floor(F.col("probability") * cells)))
+    so_far = (Window.unboundedPreceding, -1)
+    before = F.sum("_n").over(Window.orderBy(F.col("_cell").desc()).rowsBetween(*so_far))
+    offsets = (counts.groupBy("_cell").agg(F.sum("_n").alias("_n"))
+               .select("_cell", F.coalesce(before, F.lit(0)).alias("_offset")))
+    within = F.sum("_n").over(Window.partitionBy("_cell").orderBy(F.col("probability").desc(), F.col("label").desc())
+                              .rowsBetween(*so_far))
+    placed = (counts.join(offsets, "_cell")
+              .withColumn("_start", F.col("_offset") + F.coalesce(within, F.lit(0)))
+              .withColumn("_total", total)
+              .withColumn("decile", F.explode(F.sequence(F.lit(1), F.lit(parts)))))
+
+    def edge(groups: Column) -> Column:
+        """Rows in the first ``groups`` groups."""
+        return groups * F.floor(F.col("_total") / parts) + F.least(groups, F.col("_total") % parts)
+
+    share = (F.least(F.col("_start") + F.col("_n"), edge(F.col("decile")))
+             - F.greatest(F.col("_start"), edge(F.col("decile") - 1)))
+    groups = (placed.withColumn("_rows", share).filter(F.col("_rows") > 0).groupBy("decile")
+              .agg(F.sum("_rows").cast("long").alias("rows"),
+                   F.sum(F.when(F.col("label") == 1, F.col("_rows")).otherwise(0)).cast("long").alias("reorders"),
+                   F.min("probability").alias("min_probability"), F.max("probability").alias("max_probability"))
+              .withColumn("reorder_rate", F.col("reorders") / F.col("rows"))
+              .withColumn("_base", base_rate))
+    return groups.select("decile", "rows", "reorders", "reorder_rate",
+                         F.when(F.col("_base") > 0, F.col("reorder_rate") / F.col("_base")).alias("lift"),
+                         "min_probability", "max_probability")

@@ -22,18 +22,26 @@ def sampled_users(orders: DataFrame, fraction: float = 0.21, seed: int = 42) ->
     return users.filter(X.keep_with_probability(fraction, seed, "users", "user_id"))
 
 
-def sample_by_user(orders: DataFrame, lines: DataFrame, fraction: float = 0.21, seed: int = 42) -> DataFrame:
+def sample_by_user(orders: DataFrame, lines: DataFrame, fraction: float = 0.21, seed: int = 42,
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Cluster sample: every line of every order of a random set of shoppers.
 
     Orders are kept by hashing their user, so no set of users is collected or
     joined; a semi-join keeps lines once however often their header repeats.
-    Lines of orders without a header are dropped.
+    Lines of orders without a header are dropped.  ``keep`` names further columns
+    of the lines to carry along.
     """
     keep_orders = (orders.filter(X.keep_with_probability(fraction, seed, "users", "user_id"))
                    .select("order_id"))
     return (lines.join(keep_orders, "order_id", "left_semi")
             .select("order_id", "product_id", "add_to_cart_order", "reordered",
-                    F.lit(int(seed)).alias("sampling_seed"), F.lit(float(fraction)).alias("sampling_fraction")))
+                    F.lit(int(seed)).alias("sampling_seed"), F.lit(float(fraction)).alias("sampling_fraction"), *keep))
+
+
+def sample_size(sample: DataFrame, users: DataFrame) -> DataFrame:
+    """One row: sampled shoppers, and the orders and lines kept for them."""
+    return sample.agg(F.count_distinct("order_id").alias("sampled_orders"), F.count(F.lit(1)).alias("sampled_lines")) \
+        .select(users.agg(F.count(F.lit(1))).scalar().alias("sampled_users"), "sampled_orders", "sampled_lines")
 
 
 def sampling_plan(orders: DataFrame, lines: DataFrame, ideal: float = 7e6, low: float = 5e6,

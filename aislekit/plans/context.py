@@ -7,10 +7,10 @@ Several reports branch off the same intermediate tables (the basket table at
 (order, product) grain and the shopper-by-product table).  Catalyst prunes
 each branch differently, so identical sub-plans are not shared and every
 branch would rescan and rejoin the line table.  With ``materialize`` those
-two intermediates are checkpointed (written once to the session's shared
-checkpoint folder and read back), so the lines are scanned, joined and
-shuffled once per job, and a lost executor recomputes from the checkpoint
-rather than from the raw files.
+two intermediates are written once to the shared workspace and read back, so
+the lines are scanned, joined and shuffled once per job.  Jobs that read them
+once leave it off.  Per-product tables are always stored: they are small, and
+Spark then knows their size when it chooses how to join them.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislekit.functions import joins
 from aislekit.operators import cleaning, features
-from aislekit.session import ensure_checkpoint_dir
+from aislekit.session import stored
 from aislekit.sources import raw
 
 
@@ -36,12 +35,9 @@ class RetailData:
         self.frames = dict(frames or {})
         self.materialize = materialize
 
-    def shared(self, df: DataFrame) -> DataFrame:
-        """``df`` itself, or a reliable checkpoint of it when materializing."""
-        if not self.materialize:
-            return df
-        ensure_checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+    def shared(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` itself, or a stored copy of it when materializing."""
+        return stored(df, name) if self.materialize else df
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame], **kw) -> "RetailData":
@@ -76,22 +72,10 @@ class RetailData:
     def orders_cleaned(self) -> DataFrame:
         return cleaning.clean_orders(self.orders)
 
-    @cached_property
-    def catalogue_is_small(self) -> bool:
-        """Whether the product catalogue (one row per product) fits a broadcast."""
-        return joins.fits_broadcast(self.raw("products").select("product_id"))
-
-    def dim(self, df: DataFrame) -> DataFrame:
-        """A per-product table, hinted for broadcast when the catalogue is small."""
-        return joins.broadcast_if(df, self.catalogue_is_small)
-
     @cached_property
     def products_enriched(self) -> DataFrame:
-        aisles, departments = self.raw("aisles"), self.raw("departments")
-        small = joins.fits_broadcast(aisles) and joins.fits_broadcast(departments)
-        enriched = cleaning.enrich_products(self.raw("products"), joins.broadcast_if(aisles, small),
-                                            joins.broadcast_if(departments, small))
-        return self.dim(enriched)
+        return stored(cleaning.enrich_products(self.raw("products"), self.raw("aisles"), self.raw("departments")),
+                      "catalogue")
 
     @cached_property
     def order_stats(self) -> DataFrame:
@@ -115,7 +99,7 @@ class RetailData:
     # feature layer
     @cached_property
     def order_products(self) -> DataFrame:
-        return self.shared(features.order_product_facts(self.lines_enriched))
+        return self.shared(features.order_product_facts(self.lines_enriched), "basket_items")
 
     @cached_property
     def baskets(self) -> DataFrame:
@@ -123,7 +107,11 @@ class RetailData:
 
     @cached_property
     def user_products(self) -> DataFrame:
-        return self.shared(features.user_product_facts(self.order_products))
+        # Stored baskets are used if the job has them, but not stored for this one reader.
+        items = self.__dict__.get("order_products")
+        if items is None:
+            items = features.order_product_facts(self.lines_enriched)
+        return self.shared(features.user_product_facts(items), "shopper_products")
 
     @cached_property
     def user_line_stats(self) -> DataFrame:
@@ -143,8 +131,8 @@ class RetailData:
 
     @cached_property
     def product_features(self) -> DataFrame:
-        return features.product_features(self.user_products, self.products_enriched)
+        return stored(features.product_features(self.user_products, self.products_enriched), "product_features")
 
     @cached_property
     def user_product_features(self) -> DataFrame:
-        return features.user_product_features(self.user_products, self.dim(self.product_features))
+        return features.user_product_features(self.user_products, self.product_features)

@@ -3,7 +3,8 @@ and returns a DataFrame.
 
 They build the layers lazily through ``RetailData`` and run the operators on
 the whole tables.  Jobs whose purpose is to store a table write it under the
-session's shared folder (see ``session.workspace``) and return the stored copy.
+session's shared folder (see ``session.workspace``) and return the stored copy;
+reports on it are stored beside it, as ``<table>_report`` or under their own names.
 """
 
 from __future__ import annotations
@@ -40,14 +41,22 @@ def store_for(spark: SparkSession, data_dir: str) -> TableStore:
 # ------------------------------------------------------------ cleaned layer
 
 def silver_orders_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned order headers, stored in the cleaned layer."""
-    d = _data(spark, data_dir)
-    return store_for(spark, data_dir).write(d.orders_cleaned, "silver", "orders_cleaned")
+    """Cleaned order headers, stored in the cleaned layer with the rows that each step removed."""
+    d, store = _data(spark, data_dir), store_for(spark, data_dir)
+    store.write(quality.cleaning_funnel(d.orders), "silver", "orders_cleaned_report")
+    return store.write(d.orders_cleaned, "silver", "orders_cleaned")
+
+
+def _write_enriched(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
+    """Stores an enriched table and a report on its missing names."""
+    store = store_for(spark, data_dir)
+    table = store.write(df, "silver", name)
+    store.write(quality.name_gaps(table, name), "silver", f"{name}_report")
+    return table
 
 
 def silver_products_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _data(spark, data_dir)
-    return store_for(spark, data_dir).write(d.products_enriched, "silver", "products_enriched")
+    return _write_enriched(spark, data_dir, _data(spark, data_dir).products_enriched, "products_enriched")
 
 
 def silver_user_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,18 +65,17 @@ def silver_user_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_order_lines_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _data(spark, data_dir)
-    return store_for(spark, data_dir).write(d.lines_enriched, "silver", "order_products_enriched")
+    return _write_enriched(spark, data_dir, _data(spark, data_dir).lines_enriched, "order_products_enriched")
 
 
 # ------------------------------------------------------------ feature layer
 
 def user_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _data(spark, data_dir).user_rfm_segments
+    return RetailData(spark, data_dir).user_rfm_segments
 
 
 def gold_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _data(spark, data_dir)
+    d = RetailData(spark, data_dir)
     return store_for(spark, data_dir).write(d.user_features, "gold", "user_features")
 
 
@@ -77,8 +85,16 @@ def gold_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_user_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _data(spark, data_dir)
-    return store_for(spark, data_dir).write(d.user_product_features, "gold", "user_product_features")
+    """Shopper-by-product features, stored with a report of every shopper's favourites."""
+    store = store_for(spark, data_dir)
+    table = store.write(_data(spark, data_dir).user_product_features, "gold", "user_product_features")
+    store.write(_favorites(table), "gold", "user_product_features_report")
+    return table
+
+
+def _favorites(user_product_features: DataFrame) -> DataFrame:
+    return user_product_features.filter(F.col("is_favorite_product") == 1).select(
+        "user_id", "product_id", "product_name", "user_product_order_count", "product_rank_for_user")
 
 
 def top_users_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +111,7 @@ def top_products_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_favorite_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    up = _data(spark, data_dir).user_product_features
-    return up.filter(F.col("is_favorite_product") == 1).select(
-        "user_id", "product_id", "product_name", "user_product_order_count", "product_rank_for_user")
+    return _favorites(_data(spark, data_dir).user_product_features)
 
 
 def user_activity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +129,12 @@ def department_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ segments
 
 def customer_segments_marketing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The marketing export, stored in the feature layer."""
-    d = _data(spark, data_dir)
-    return store_for(spark, data_dir).write(segments.marketing_export(d.user_features), "gold",
-                                            "customer_segments_marketing")
+    """The marketing export, stored in the feature layer with every segment report."""
+    store = store_for(spark, data_dir)
+    users = store.write(RetailData(spark, data_dir).user_features, "gold", "user_features")
+    for name, report in segment_reports(users).items():
+        store.write(report, "gold", name)
+    return store.write(segments.marketing_export(users), "gold", "customer_segments_marketing")
 
 
 def segment_reports(users: DataFrame) -> dict[str, DataFrame]:
@@ -212,12 +228,13 @@ def association_rules_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market-basket run: store frequent pairs and actionable rules, and
-    return the stored rules.  ``rule_summary`` reports the share kept."""
+    """The market-basket run: store frequent pairs, the summary of all rules with
+    the share kept, and the actionable rules, which are returned."""
     d = _data(spark, data_dir)
     store = store_for(spark, data_dir)
     pairs = store.write(_frequent_pairs(d), "gold", "product_pairs")
     rules = basket.association_rules(pairs, d.order_products, d.baskets)
+    store.write(basket.rule_summary(rules, RULE_MIN_SUPPORT, RULE_MIN_CONFIDENCE, RULE_MIN_LIFT), "gold", "rule_summary")
     actionable = basket.actionable_rules(rules, RULE_MIN_SUPPORT, RULE_MIN_CONFIDENCE, RULE_MIN_LIFT)
     return store.write(actionable, "gold", "association_rules")
 
@@ -253,7 +270,8 @@ def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return basket.user_rule_recommendations(d.user_products, _actionable(d), d.products_enriched)
+    rules = _actionable(d)  # stores the baskets that the shoppers' products then come from
+    return basket.user_rule_recommendations(d.user_products, rules, d.products_enriched)
 
 
 def department_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,9 +345,11 @@ def user_sample(d: RetailData, fraction: float = 0.21, seed: int = 42) -> DataFr
 
 
 def bronze_user_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of 21% of shoppers (seed 42), stored in the raw layer."""
-    d = _data(spark, data_dir)
-    return store_for(spark, data_dir).write(user_sample(d), "bronze", "order_products_sampled")
+    """Lines of 21% of shoppers (seed 42), stored in the raw layer with the sample's size."""
+    d, store = _data(spark, data_dir), store_for(spark, data_dir)
+    sample = store.write(user_sample(d), "bronze", "order_products_sampled")
+    store.write(sampling.sample_size(sample, sampling.sampled_users(d.orders)), "bronze", "order_products_sampled_report")
+    return sample
 
 
 def user_sample_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,6 +442,12 @@ def reorder_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return reorder.threshold_curve(_reorder(spark, data_dir).predictions("same_item"))
 
 
+def reorder_lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder rate of the 17-feature model's hold-out predictions per tenth of
+    rows, highest probabilities first: how well the model ranks products."""
+    return reorder.lift_by_decile(_reorder(spark, data_dir).predictions("same_item"))
+
+
 def reorder_model_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reorder model without label leakage: features from each shopper's prior
     orders, labels from their last order, held-out shoppers scored."""

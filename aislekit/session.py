@@ -6,7 +6,7 @@ import re
 import uuid
 from hashlib import sha256
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # partition counts at runtime, splits skewed shuffle partitions, and Arrow
@@ -89,8 +89,23 @@ def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
     ``spark.aislekit.workspace`` to another shared folder.  Jobs rerun over the
     same input reuse it: tables are replaced and streams resume.
     """
-    root = spark.conf.get(WORKSPACE_CONF, None) or f"{checkpoint_root(spark)}/aislekit"
-    return "/".join([root.rstrip("/"), dataset_tag(data_dir), *parts])
+    return "/".join([_workspace_root(spark), dataset_tag(data_dir), *parts])
+
+
+def _workspace_root(spark: SparkSession) -> str:
+    return (spark.conf.get(WORKSPACE_CONF, None) or f"{checkpoint_root(spark)}/aislekit").rstrip("/")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared workspace and read back.
+
+    Later steps start from these files, also after an executor is lost, read only the columns they need,
+    and know the table's size, so that Spark's own threshold decides whether joins broadcast it.  The
+    folders, ``intermediates/<name>-<id>``, may be deleted once the job's result has been read.
+    """
+    path = f"{_workspace_root(df.sparkSession)}/intermediates/{name}-{new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def new_run_id() -> str:

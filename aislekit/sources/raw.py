@@ -8,28 +8,31 @@ only the columns a job needs and types never depend on inference.
 
 from __future__ import annotations
 
-import os
+import re
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aislekit import schemas
-from aislekit.sources.tables import list_files
+from aislekit.sources.tables import list_files, path_exists
 
 LINE_KEY = "line_key"
 
 
-def _resolve(data_dir: str, name: str) -> tuple[str, str]:
+def locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Path and format of a raw table, on any file system that Spark reads."""
     base = data_dir.rstrip("/")
-    local = "://" not in base or base.startswith("file:")
     candidates = [(f"{base}/{name}.parquet", "parquet"), (f"{base}/{name}", "parquet"),
                   (f"{base}/{name}.csv", "csv")]
-    if local:
-        for path, fmt in candidates:
-            if os.path.exists(path.replace("file:", "", 1)):
-                return path, fmt
-    return candidates[0]
+    return next((c for c in candidates if path_exists(spark, c[0])), candidates[0])
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A hash of the raw exports' file names, sizes and modification times: it changes when an input file does."""
+    files = [f for f in list_files(spark, data_dir) if re.split("[./]", f[0])[0] in schemas.RAW_TABLES]
+    return sha256(repr(sorted(files)).encode()).hexdigest()[:16]
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -47,10 +50,12 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, with_line_key: bool
 
     ``with_line_key`` adds ``line_key``: a stable identity of the row made of the
     file name and the row's position in it.  Seeded samples hash it, so they do
-    not change with partitioning, shuffles or the order rows arrive in.
+    not change with partitioning, shuffles or the order rows arrive in.  CSV files
+    have no row positions; there the key is the row's values and, as equal rows
+    are interchangeable, a number among the rows equal to it.
     """
     schema = schemas.RAW_TABLES[name]
-    path, fmt = _resolve(data_dir, name)
+    path, fmt = locate(spark, data_dir, name)
     if fmt == "csv":
         df = read_csv(spark, path, schema)
     else:
@@ -58,9 +63,11 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, with_line_key: bool
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     if with_line_key:
         if fmt == "csv":
-            raise ValueError("line keys need a Parquet source; load the CSV into the raw layer first")
-        cols.append(F.concat_ws(":", F.lit(name), F.col("_metadata.file_name"),
-                                F.col("_metadata.row_index").cast("string")).alias(LINE_KEY))
+            copy = F.row_number().over(Window.partitionBy(*df.columns).orderBy(df.columns[0]))
+            identity = (F.to_json(F.struct(*df.columns)), copy.cast("string"))
+        else:
+            identity = (F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string"))
+        cols.append(F.concat_ws(":", F.lit(name), *identity).alias(LINE_KEY))
     return df.select(*cols)
 
 
@@ -107,7 +114,7 @@ def file_manifest(spark: SparkSession, data_dir: str, expected: list[str]) -> Da
     a ``TOTAL`` row.  Only the file system's listing is read, so empty files count as present.
     Names that start with ``_`` or ``.`` are skipped.
     """
-    found = (spark.createDataFrame(list_files(spark, data_dir), "path string, length long")
+    found = (spark.createDataFrame(list_files(spark, data_dir), "path string, length long, modified long")
              .withColumn("file_name", F.regexp_replace(F.split("path", "/").getItem(0), r"\.[^.]*$", ""))
              .groupBy("file_name")
              .agg(F.sum("length").alias("bytes")))

@@ -1,15 +1,20 @@
 """Layer tables, versioned snapshots and clustered rewrites, stored as Parquet.
 
-A ``TableStore`` keeps tables at ``<root>/<layer>/<name>``.  Every write
-replaces the table whole (``overwrite``): Spark's commit protocol stages task
-output and publishes it at job commit, and a ``_SUCCESS`` marker is written
-last, so a reader or a restarted build can tell a finished table from one
-that was interrupted.  Build markers (``_BUILD_<run id>``) let a stopped build
+A ``TableStore`` keeps tables at ``<root>/<layer>/<name>/<version>``.  Every
+write makes a new version, and readers take the newest one with a ``_SUCCESS``
+marker, which Spark writes last.  The marker thus publishes the whole table in
+one switch: a failed write leaves the version before it readable, and results
+still being read from that version stay valid.  Versions that nobody reads any
+more may be deleted.  Build markers (``_BUILD_<run id>``) let a stopped build
 resume at the first table it had not finished.
 """
 
 from __future__ import annotations
 
+import re
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,16 +39,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
                   and not s.getPath().getName().startswith(("_", ".")))
 
 
-def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """Files below ``path`` as relative paths with their sizes (file-system metadata only), without
-    those that have a part starting with ``_`` or ``.``."""
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Files below ``path`` as relative paths with their sizes and modification times (file-system metadata
+    only), without those that have a part starting with ``_`` or ``.``."""
     fs, p = _fs(spark, path)
     root, out, files = fs.makeQualified(p).toUri().getPath(), [], fs.listFiles(p, True)
     while files.hasNext():
         status = files.next()
         name = status.getPath().toUri().getPath()[len(root):].strip("/")
         if not any(part.startswith(("_", ".")) for part in name.split("/")):
-            out.append((name, status.getLen()))
+            out.append((name, status.getLen(), status.getModificationTime()))
     return out
 
 
@@ -60,27 +65,41 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def path(self, layer: str, name: str) -> str:
+        """Folder of all versions of a table."""
         return f"{self.root}/{layer}/{name}"
 
+    def new_version(self, layer: str, name: str) -> str:
+        """Folder for a version that is newer than all before it."""
+        return f"{self.path(layer, name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def current(self, layer: str, name: str) -> str | None:
+        """Folder of the newest finished version, if there is one."""
+        base = self.path(layer, name)
+        versions = (f"{base}/{v}" for v in reversed(list_dirs(self.spark, base)) if re.match(r"v\d{20}-", v))
+        return next((v for v in versions if path_exists(self.spark, f"{v}/_SUCCESS")), None)
+
     def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None,
               run_id: str | None = None) -> DataFrame:
         """Replace ``layer.name`` with ``df`` and return the stored table."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        path = self.path(layer, name)
+        path = self.new_version(layer, name)
         writer.parquet(path)
         if run_id:
             touch(self.spark, f"{path}/_BUILD_{run_id}")
-        return self.read(layer, name)
+        return self.spark.read.parquet(path)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        path = self.current(layer, name)
+        if path is None:
+            raise FileNotFoundError(f"no finished version of {layer}.{name} under {self.root}")
+        return self.spark.read.parquet(path)
 
     def is_complete(self, layer: str, name: str, run_id: str | None = None) -> bool:
-        base = self.path(layer, name)
-        marker = f"{base}/_BUILD_{run_id}" if run_id else f"{base}/_SUCCESS"
-        return path_exists(self.spark, marker)
+        """Whether the table has a finished version, made by build ``run_id`` if given."""
+        path = self.current(layer, name)
+        return path is not None and (run_id is None or path_exists(self.spark, f"{path}/_BUILD_{run_id}"))
 
     def tables(self, layer: str) -> list[str]:
         return [t for t in list_dirs(self.spark, f"{self.root}/{layer}") if self.is_complete(layer, t)]
@@ -95,7 +114,7 @@ class TableStore:
         for t in self.tables(layer):
             full = f"`{db}`.`{t}`"
             self.spark.sql(f"DROP TABLE IF EXISTS {full}")
-            self.spark.catalog.createTable(f"{db}.{t}", path=self.path(layer, t), source="parquet")
+            self.spark.catalog.createTable(f"{db}.{t}", path=self.current(layer, t), source="parquet")
             names.append(f"{db}.{t}")
         return names
 
