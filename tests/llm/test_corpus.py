@@ -237,7 +237,19 @@ def test_replies_become_conversations(spark):
     got = {r.conversation_id: [(t.message_id, t.role, t.text) for t in r.turns] for r in
            replies.conversations_from_replies(spark.createDataFrame(mails, "message_id long, role string, text string")).collect()}
     assert got == {1: [(1, "ann", ask), (2, "bob", answer), (3, "ann", "Thanks")], 4: [(None, None, "a mail nobody has"), (4, "eve", "Lost")], 7: [(7, None, "alone")],
-                   22: [(None, "ann", "Hello"), (22, "bob", "Hi 22")], 23: [(None, "ann", "Hello"), (23, "bob", "Hi 23")]}
+                   20: [(20, "ann", "Hello")], 21: [(21, "ann", "Hello"), (22, "bob", "Hi 22"), (23, "bob", "Hi 23")]}
+
+
+def threads(spark, mails) -> dict:
+    got = replies.conversations_from_replies(spark.createDataFrame(mails, "message_id long, role string, text string")).collect()
+    return {r.conversation_id: [t.message_id or t.text for t in r.turns] for r in got}
+
+
+def test_repeated_words_keep_their_replies(spark):
+    """Made-up mail: two threads side by side with equal short answers, and a later copy of an opening."""
+    mails = [(1, "a", "First"), (2, "a", "Second"), (3, "b", "ok\n> First"), (4, "b", "ok\n> Second"), (5, "a", "good\n> ok\n> > First"), (6, "a", "good\n> ok\n> > Second"),
+             (7, "b", "bye\n> good\n> > ok\n> > > First"), (8, "b", "bye\n> good\n> > ok\n> > > Second"), (9, "a", "First")]
+    assert threads(spark, mails) == {1: [1, 3, 5, 7], 2: [2, 4, 6, 8], 9: [9]}
 
 
 def test_empty_tables(spark, docs):
