@@ -57,6 +57,7 @@ def conversations_from_replies(messages: DataFrame) -> DataFrame:
 
     ``messages`` has message_id (rising with time), role and text.  A message answers the latest earlier
     one whose own words it quotes first; those that quote the same passages themselves go before others.
+    Where no message has the words quoted first, the passages quoted inside them are looked up in turn.
     ``turns`` (message_id, role, text) runs from the first message, whose message_id is the conversation_id,
     through its replies and holds no quotations; quoted words whose message is missing
     are turns with null message_id and role.  Messages without words of their own are left out.
@@ -76,9 +77,12 @@ def conversations_from_replies(messages: DataFrame) -> DataFrame:
     lost = stored(quotes.select("message_id").distinct().join(links, "message_id", "left_anti"), "lost")
     if not lost.isEmpty():
         lost = stored(read.join(lost, "message_id", "left_semi").dropDuplicates(["message_id"]).select("message_id", "levels", "keys"), "lost")
-        missing = F.slice("levels", 2, F.size("levels"))
+        deeper = lost.where("size(keys) > 2").select("message_id", "keys", F.explode(F.sequence(F.lit(2), F.size("keys") - 1)).alias("depth"))
+        more = stored(_latest_earlier(said, deeper.select("message_id", "depth", _names(F.col("depth")).alias("names")), spans), "links")
+        links = links.union(more)
+        missing = F.slice("levels", 2, F.coalesce(F.col("depth"), F.size("levels")) - 1)
         missing = F.transform(F.reverse(missing), lambda words: turn(F.lit(None), F.lit(None), words))
-        own = own.join(lost.select("message_id", missing.alias("missing")), "message_id", "left")
+        own = own.join(lost.join(more, "message_id", "left").select("message_id", missing.alias("missing")), "message_id", "left")
         spoken = F.when(F.col("missing").isNull(), spoken).otherwise(F.concat("missing", spoken))
 
     places = _places(links.select("message_id", "parent")).select(F.col("first").alias("conversation_id"), "message_id", "place")

@@ -252,6 +252,12 @@ def test_repeated_words_keep_their_replies(spark):
     assert threads(spark, mails) == {1: [1, 3, 5, 7], 2: [2, 4, 6, 8], 9: [9]}
 
 
+def test_quotations_inside_missing_mail_are_linked(spark):
+    """Made-up mail."""
+    mails = [(1, "a", "Start"), (2, "b", "Next\n> Start"), (3, "a", "End\n> gone\n> > gone too\n> > > Next\n> > > > Start"), (4, "a", "Alone\n> newer\n> > older")]
+    assert threads(spark, mails) == {1: [1, 2, "gone too", "gone", 3], 4: ["older", "newer", 4]}
+
+
 def test_empty_tables(spark, docs):
     none, path = docs.limit(0), tokenizer_path("byte_bpe_50k.json")
     folder = tempfile.mkdtemp(prefix="tokens-")
