@@ -53,13 +53,13 @@ def _names(depth: Column | int) -> Column:
 
 
 def conversations_from_replies(messages: DataFrame) -> DataFrame:
-    """Threads of messages in reply order: conversation_id, n_turns, turns and chat.
+    """One conversation per message that nobody answers: conversation_id, n_turns, turns and chat.
 
     ``messages`` has message_id (rising with time), role and text.  A message answers the latest earlier
     one whose own words it quotes first; those that quote the same passages themselves go before others.
     Where no message has the words quoted first, the passages quoted inside them are looked up in turn.
-    ``turns`` (message_id, role, text) runs from the first message, whose message_id is the conversation_id,
-    through its replies and holds no quotations; quoted words whose message is missing
+    ``turns`` (message_id, role, text) runs from the first message along the answers to the last, whose
+    message_id is the conversation_id, and holds no quotations; quoted words whose message is missing
     are turns with null message_id and role.  Messages without words of their own are left out.
     Repeated rows count once; other columns are ignored.
     """
@@ -85,10 +85,9 @@ def conversations_from_replies(messages: DataFrame) -> DataFrame:
         own = own.join(lost.join(more, "message_id", "left").select("message_id", missing.alias("missing")), "message_id", "left")
         spoken = F.when(F.col("missing").isNull(), spoken).otherwise(F.concat("missing", spoken))
 
-    places = _places(links.select("message_id", "parent")).select(F.col("first").alias("conversation_id"), "message_id", "place")
-    first = said.select("message_id").distinct().join(places, "message_id", "left_anti").select(F.col("message_id").alias("conversation_id"), "message_id", F.lit(0).alias("place"))
-    turns = first.union(places).join(own.select("message_id", spoken.alias("spoken")), "message_id")
-    threads = turns.groupBy("conversation_id").agg(F.sort_array(F.collect_list(F.struct(F.col("place").alias("order"), "spoken"))).alias("turns"))
+    last = said.select("message_id").distinct().join(links.select(F.col("parent").alias("message_id")), "message_id", "left_anti")
+    turns = _paths(last, links).join(own.select("message_id", spoken.alias("spoken")), "message_id")
+    threads = turns.groupBy("conversation_id").agg(F.sort_array(F.collect_list(F.struct((-F.col("place")).alias("order"), "spoken"))).alias("turns"))
     threads = threads.select("conversation_id", _once(F.flatten("turns.spoken")).alias("turns"))
     chat = F.array_join(F.transform("turns", lambda t: F.concat(F.lit("<|"), F.coalesce(t["role"], F.lit("unknown")), F.lit("|>\n"), t["text"])), "\n")
     return threads.select("conversation_id", F.size("turns").alias("n_turns"), "turns", chat.alias("chat"))
@@ -112,15 +111,18 @@ def _latest_earlier(said: DataFrame, quotes: DataFrame, spans: Bucketizer) -> Da
     return best.select("message_id", "best.depth", "best.parent")
 
 
-def _places(links: DataFrame) -> DataFrame:
-    """For each reply (message_id, parent) the first message of its thread and the number of steps to it.
+def _paths(last: DataFrame, links: DataFrame) -> DataFrame:
+    """Every message on the way from each last message back to its first: conversation_id, message_id, place.
 
-    Every round doubles the steps looked back, so a thread of a thousand replies takes ten rounds.
+    Tables of 1, 2, 4, ... steps back are joined from the longest on, so a thread of a thousand answers
+    takes ten joins, and each place is reached once.
     """
-    up = stored(links.select("message_id", F.col("parent").alias("first"), F.lit(1).alias("place")), "threads")
-    while True:
-        further = up.select(F.col("message_id").alias("first"), F.col("first").alias("_first"), F.col("place").alias("_place"))
-        step = up.join(further, "first", "left")
-        if step.where("_first is not null").isEmpty():
-            return up
-        up = stored(step.select("message_id", F.coalesce("_first", "first").alias("first"), (F.col("place") + F.coalesce("_place", F.lit(0))).alias("place")), "threads")
+    steps = [links.select("message_id", "parent")]
+    while not steps[-1].isEmpty():
+        further = steps[-1].select(F.col("message_id").alias("parent"), F.col("parent").alias("_parent"))
+        steps.append(stored(steps[-1].join(further, "parent").select("message_id", F.col("_parent").alias("parent")), "steps"))
+    paths = last.select(F.col("message_id").alias("conversation_id"), "message_id", F.lit(0).alias("place"))
+    for k in reversed(range(len(steps) - 1)):
+        both = F.array(F.struct("message_id", "place"), F.struct(F.col("parent").alias("message_id"), (F.col("place") + 2**k).alias("place")))
+        paths = paths.join(steps[k], "message_id", "left").select("conversation_id", F.inline(F.filter(both, lambda x: x["message_id"].isNotNull())))
+    return paths

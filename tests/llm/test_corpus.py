@@ -236,8 +236,8 @@ def test_replies_become_conversations(spark):
     mails += [(k, "ann", "Hello") for k in (20, 21)] + [(k, "bob", f"Hi {k}\n> Hello") for k in (22, 23)]
     got = {r.conversation_id: [(t.message_id, t.role, t.text) for t in r.turns] for r in
            replies.conversations_from_replies(spark.createDataFrame(mails, "message_id long, role string, text string")).collect()}
-    assert got == {1: [(1, "ann", ask), (2, "bob", answer), (3, "ann", "Thanks")], 4: [(None, None, "a mail nobody has"), (4, "eve", "Lost")], 7: [(7, None, "alone")],
-                   20: [(20, "ann", "Hello")], 21: [(21, "ann", "Hello"), (22, "bob", "Hi 22"), (23, "bob", "Hi 23")]}
+    assert got == {3: [(1, "ann", ask), (2, "bob", answer), (3, "ann", "Thanks")], 4: [(None, None, "a mail nobody has"), (4, "eve", "Lost")], 7: [(7, None, "alone")],
+                   20: [(20, "ann", "Hello")], 22: [(21, "ann", "Hello"), (22, "bob", "Hi 22")], 23: [(21, "ann", "Hello"), (23, "bob", "Hi 23")]}
 
 
 def threads(spark, mails) -> dict:
@@ -249,13 +249,19 @@ def test_repeated_words_keep_their_replies(spark):
     """Made-up mail: two threads side by side with equal short answers, and a later copy of an opening."""
     mails = [(1, "a", "First"), (2, "a", "Second"), (3, "b", "ok\n> First"), (4, "b", "ok\n> Second"), (5, "a", "good\n> ok\n> > First"), (6, "a", "good\n> ok\n> > Second"),
              (7, "b", "bye\n> good\n> > ok\n> > > First"), (8, "b", "bye\n> good\n> > ok\n> > > Second"), (9, "a", "First")]
-    assert threads(spark, mails) == {1: [1, 3, 5, 7], 2: [2, 4, 6, 8], 9: [9]}
+    assert threads(spark, mails) == {7: [1, 3, 5, 7], 8: [2, 4, 6, 8], 9: [9]}
 
 
 def test_quotations_inside_missing_mail_are_linked(spark):
     """Made-up mail."""
     mails = [(1, "a", "Start"), (2, "b", "Next\n> Start"), (3, "a", "End\n> gone\n> > gone too\n> > > Next\n> > > > Start"), (4, "a", "Alone\n> newer\n> > older")]
-    assert threads(spark, mails) == {1: [1, 2, "gone too", "gone", 3], 4: ["older", "newer", 4]}
+    assert threads(spark, mails) == {3: [1, 2, "gone too", "gone", 3], 4: ["older", "newer", 4]}
+
+
+def test_each_unanswered_message_has_its_own_path(spark):
+    """Made-up mail: one announcement with many answers, one of which goes on."""
+    mails = [(1, "a", "News")] + [(k, "b", f"Answer {k}\n> News") for k in range(2, 40)] + [(50, "a", "More\n> Answer 7\n> > News")]
+    assert threads(spark, mails) == {k: [1, k] for k in range(2, 40) if k != 7} | {50: [1, 7, 50]}
 
 
 def test_empty_tables(spark, docs):
