@@ -8,8 +8,10 @@ endpoint of the same credential.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 from hashlib import sha256
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,9 +45,10 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 def linked_spans(text: str, base: list[tuple[int, int, str]], reach: int = REACH) -> list[tuple[int, int, str]]:
     """Weak parts whose complement stands within ``reach`` characters.
 
-    An interval join along the text: each bare secret takes the nearest identifier (or strong access
-    identifier) on either side, and each linked secret the nearest endpoint.  Each kind of part is
-    sorted by position, so the work grows with the number of parts and not with their pairs.
+    A bare secret needs an identifier (or strong access identifier) or an endpoint; within an address,
+    where long names are common, only an identifier counts.  Every identifier and endpoint near a secret
+    is linked.  Each kind of part is searched by position, so the work grows with the number of parts and
+    not with their pairs.
     """
     taken = sorted(base)
     starts = [s for s, _, _ in taken]
@@ -54,38 +57,35 @@ def linked_spans(text: str, base: list[tuple[int, int, str]], reach: int = REACH
         k = bisect_left(starts, span[1])
         return not any(e > span[0] for _, e, _ in taken[max(0, k - 3):k])
 
-    secrets = [m.span() for m in BARE_SECRET.finditer(text) if _mixed(m[0]) and free(m.span())]
+    bare = [m.span() for m in BARE_SECRET.finditer(text) if _mixed(m[0]) and free(m.span())]
     strong = [(s, e) for s, e, kind in taken if kind in ("assign", "hex")]
-    if not secrets and not strong:
+    if not bare and not strong:
         return []
     labelled = [m.span() for m in IDENTIFIER.finditer(text)] if ":" in text or "=" in text else []
-    identifiers = sorted(labelled + [(s, e) for s, e, kind in taken if kind == "access"])
-    out = set()
-    with_identifier = []
-    for secret in secrets:
-        if near := _nearest(identifiers, secret, reach):
-            out.add((*secret, "linked_secret"))
-            with_identifier.append((secret, near))
-    with_identifier += [(s, near) for s in strong if (near := _nearest(identifiers, s, reach))]
-    if with_identifier:
-        endpoints = [m.span() for m in ENDPOINT.finditer(text)]
-        for secret, near in with_identifier:
-            if free(near):
-                out.add((*near, "linked_identifier"))
-            if (end := _nearest(endpoints, secret, reach)) and free(end):
-                out.add((*end, "linked_endpoint"))
-    return list(out)
+    endpoints = [m.span() for m in ENDPOINT.finditer(text)]
+    by_identifier = _near(labelled + [(s, e) for s, e, kind in taken if kind == "access"], reach)
+    by_endpoint, in_endpoint = _near(endpoints, reach), _near(endpoints, -1)
+    secrets = [s for s in bare if by_identifier(s) or by_endpoint(s) and not in_endpoint(s)]
+    by_secret = _near(secrets + strong, reach)
+    out = {(*s, "linked_secret") for s in secrets}
+    out |= {(*s, "linked_identifier") for s in labelled if free(s) and by_secret(s)}
+    return list(out | {(*s, "linked_endpoint") for s in endpoints if free(s) and by_secret(s)})
 
 
 def _mixed(value: str) -> bool:
     return any(c.isdigit() for c in value) and any(c.islower() for c in value) and any(c.isupper() for c in value)
 
 
-def _nearest(spans: list[tuple[int, int]], to: tuple[int, int], reach: int) -> tuple[int, int] | None:
-    k = bisect_left(spans, to)
-    near = [(max(s - to[1], to[0] - e), (s, e)) for s, e in spans[max(0, k - 1):k + 2] if (s, e) != to]
-    gap, span = min(near, default=(reach + 1, None))
-    return span if gap <= reach else None
+def _near(spans: list[tuple[int, int]], reach: int) -> Callable[[tuple[int, int]], bool]:
+    """Tells whether any of the spans is at most ``reach`` characters from a given one; -1 asks for a common character."""
+    spans = sorted(spans)
+    starts, ends = [s for s, _ in spans], list(accumulate((e for _, e in spans), max))
+
+    def near(to: tuple[int, int]) -> bool:
+        k = bisect_right(starts, to[1] + reach)
+        return k > 0 and ends[k - 1] >= to[0] - reach
+
+    return near
 
 
 def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:

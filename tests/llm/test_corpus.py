@@ -184,6 +184,15 @@ def test_secrets(spark):
     assert clean[4][0] == "[secret], [secret] at [secret]" and clean[4][1] == 30 and clean[3] == (bare, 39, "kept") and clean[0] == (None, None, "kept")
 
 
+def test_every_part_of_a_credential_is_linked():
+    """All credentials here are made up."""
+    bare = "aB3" * 13
+    kinds = lambda text: sorted(k for *_, k in secrets.linked_spans(text, secrets.base_spans(text)))
+    assert kinds(f"username: someone, client_id: some-app, {bare} at https://a.example/x or https://b.example/y") == ["linked_endpoint"] * 2 + ["linked_identifier"] * 2 + ["linked_secret"]
+    assert kinds(f"{bare} for 10.0.0.1:80") == ["linked_endpoint", "linked_secret"]
+    assert kinds(f"see https://a.example/{bare} and https://b.example/{bare}") == []
+
+
 def test_leaks(spark):
     items = [(1, prose(11, 30) + ". Then " + prose(12, 8)), (2, prose(13, 90)), (3, None), (4, "too short"), (5, ""), (6, prose(14, 25))]
     full = items[0][1]
