@@ -29,6 +29,8 @@ UNKNOWN = "und"
 FEATURES = 2048
 # At most about so many labelled documents of each language are used for fitting.
 SAMPLE_PER_LANGUAGE = 1500
+# Held-out documents of one length that a limit needs.
+FEWEST = 20
 _LETTER = re.compile(r"[^\W\d_]")
 
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -144,17 +146,58 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return kept.mapInArrow(label, schema)
 
 
-def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without null texts and texts without letters; all columns stay.
+def fit_known_languages(docs: DataFrame) -> tuple[LanguageModel, np.ndarray]:
+    """A model, and for each size of text the least score at which it counts as being in a learned language.
 
-    Every text with letters gets one of the learned languages, so without any learned language none stays.
+    A fifth of the labelled documents of each language is kept from the fit, but for rare languages.  The
+    limit lies halfway between an even duel and what all but a hundredth of the held-out documents reach.
+    Short texts score low in any language, so each power of two of the length has its own limit; a length
+    with few held-out documents takes that of the next shorter one, and 0 lets every text through.
     """
-    if not model.families:
-        return docs.limit(0)
+    counts = {r[0]: r[1] for r in docs.where("lang is not null and text is not null").groupBy("lang").count().collect()}
+    shares = {lang: min(1.0, SAMPLE_PER_LANGUAGE / n) for lang, n in counts.items() if n >= 10 * FEWEST}
+    held_out = F.coalesce(F.col("lang").isin(list(shares)) & (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0), F.lit(False))
+    model, least = fit_language_model(docs.where(~held_out)), np.zeros(65)
+    if not shares:
+        return model, least
+    share = F.create_map(*[F.lit(v) for pair in shares.items() for v in pair])[F.col("lang")]
+    chosen = docs.where(held_out & F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003))
+
+    def rate(batches):
+        for batch in slices(batches):
+            found, score = model.label(batch["text"])
+            right = pa.array([f == lang for f, lang in zip(found, batch["lang"].to_pylist())], pa.bool_())
+            yield pa.RecordBatch.from_arrays([pa.array(_sizes(batch["text"])), pa.array(score)], ["size", "score"]).filter(right)
+
+    scores = defaultdict(list)
+    for size, score in chosen.select("text", "lang").mapInArrow(rate, "size long, score double").collect():
+        scores[size].append(score)
+    for size in range(1, len(least)):
+        usual = np.quantile(scores[size], 0.01) if len(scores[size]) >= FEWEST else None
+        least[size] = least[size - 1] if usual is None else (0.5 + usual) / 2 if usual > 0.5 else 0.0
+    return model, least
+
+
+def _sizes(texts: pa.Array) -> np.ndarray:
+    """Binary digits of each text's length in bytes."""
+    return np.frexp(np.diff(text_bytes(texts)[1]).astype(np.float64))[1].astype(np.int64)
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel, least: np.ndarray | None = None) -> DataFrame:
+    """``docs`` without null texts, texts without letters and those in no learned language; all columns stay.
+
+    ``least`` holds the limits of ``fit_known_languages``; without it, or if no language was learned,
+    every text with letters stays.
+    """
+    limits = np.zeros(65) if least is None or not model.families else least
 
     def keep(batches):
         for batch in slices(batches):
-            known = [f != UNKNOWN for f in model.label(batch["text"])[0]]
+            if model.families:
+                found, score = model.label(batch["text"])
+                known = (np.array(found, object) != UNKNOWN) & (score >= limits[_sizes(batch["text"])])
+            else:
+                known = [bool(t) and _LETTER.search(t) is not None for t in batch["text"].to_pylist()]
             yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -204,7 +204,7 @@ def test_leaks(spark):
     assert leaks.find_leaks(docs, table.limit(0)).count() == 0
 
 
-def test_languages(spark):
+def test_languages(spark, monkeypatch):
     """Invented words with the letter habits of four languages."""
     rng = np.random.default_rng(5)
     parts = {"en": "the ing th er and wh", "de": "sch ung der ein ich z", "fr": "eau les oi que ai é", "es": "ción los ue ñ rr do"}
@@ -218,7 +218,15 @@ def test_languages(spark):
     assert all(r.lang_pred == r.lang and 0 <= r.score <= 1 for r in got if r.doc_id < 900)
     assert {(r.lang_pred, r.score) for r in got if r.doc_id >= 900} == {("und", 0.0)}
     assert language.in_known_language(rest, model).count() == 80
+    everything = spark.createDataFrame([(k, text(lang), lang) for k in range(250) for lang in parts], "doc_id long, text string, lang string")
+    monkeypatch.setattr(language, "fit_language_model", lambda docs: model)
+    _, least = language.fit_known_languages(everything)
+    monkeypatch.undo()
+    strange = [" ".join("".join(rng.choice(list("bdfgjkmpqvxy"), 6)) for _ in range(30)) for _ in range(20)]  # made-up letter noise
+    mixed = everything.union(spark.createDataFrame([(1000 + k, t, None) for k, t in enumerate(strange)], everything.schema))
+    assert {r.doc_id for r in language.in_known_language(mixed, model, least).select("doc_id").distinct().collect()} == set(range(250))
     none = language.fit_language_model(labelled.limit(0))
+    assert language.in_known_language(rest, none).count() == 80
     assert {r.lang_pred for r in language.identify_languages(rest, none).collect()} == {"und"}
 
 
