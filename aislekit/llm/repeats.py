@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislekit.llm.common import hash_runs, hash_words, mix, slices, text_bytes
+from aislekit.llm.common import hash_runs, hash_words, mix, slices, stored, text_bytes
 
 WINDOW = 13
 # Text bytes whose windows meet in one group.
@@ -59,6 +59,36 @@ def anchors(words: np.ndarray, at: np.ndarray, window: int = WINDOW) -> np.ndarr
     return out
 
 
+def _windows(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
+    """Word offsets of the texts; for each window within one text its text, first word, hash and anchor."""
+    words, at = hash_words(*text_bytes(texts))
+    if len(words) < window:
+        return at, *[np.zeros(0, np.int64)] * 2, *[np.zeros(0, np.uint64)] * 2
+    doc = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    first = np.flatnonzero(doc[:len(doc) - window + 1] == doc[window - 1:])
+    return at, doc[first], first, hash_runs(words, window)[first], anchors(words, at, window)[first]
+
+
+def heavy_anchors(docs: DataFrame, groups: int, every: int, window: int = WINDOW) -> np.ndarray:
+    """Anchors, in order, that hold over a quarter of an even group's windows, counted in one of ``every`` documents."""
+    def count(batches):
+        for batch in slices(batches):
+            anchor, n = np.unique(_windows(batch["text"], window)[4], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(n), pa.array(np.zeros(len(n), bool))], ["anchor", "n", "total"])
+            yield pa.RecordBatch.from_arrays([pa.array([0]), pa.array([int(n.sum())]), pa.array([True])], ["anchor", "n", "total"])
+
+    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    counts = stored(some.mapInArrow(count, "anchor long, n long, total boolean").groupBy("total", "anchor").agg(F.sum("n").alias("n")), "anchors")
+    total = (counts.where("total").first() or [0, 0, 0])[2]
+    heavy = counts.where(~F.col("total") & (F.col("n") * 4 * groups > total)).select("anchor").collect()
+    return np.sort(np.array([r[0] for r in heavy], np.int64).view(np.uint64))
+
+
+def group_of(anchor: np.ndarray, value: np.ndarray, heavy: np.ndarray, groups: int) -> np.ndarray:
+    """The group of each window: by its anchor, or by its own hash where the anchor is heavy."""
+    return (np.where(np.isin(anchor, heavy), mix(value), anchor) % np.uint64(groups)).astype(np.int32)
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Every document (doc_id, text) with n_words, n_removed and its remaining words as ``text``.
 
@@ -68,32 +98,31 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Windows travel to groups chosen by their anchor.  A window that many documents share is settled
     within each slice of the input but for the smallest document there, so a passage in a third of all
-    documents sends one entry per slice.  Groups are as many as the text's size asks for.
+    documents sends one entry per slice.  Groups are as many as the text's size asks for.  Windows of an
+    anchor that is very common, such as a frequent word, are dealt out by their own hash.
     """
     if window < 2 * AROUND + 2 * LONGEST - 1:
         raise ValueError(f"windows must have at least {2 * AROUND + 2 * LONGEST - 1} words")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, math.ceil(size / GROUP_BYTES))
+    heavy = heavy_anchors(docs, groups, min(50, max(1, size >> 24)), window) if groups > 1 else np.zeros(0, np.uint64)
 
     def send(batches):
         for batch in slices(batches, most=2 * GROUP_BYTES):
             batch = batch.take(pa.array(np.argsort(batch["doc_id"].to_numpy())))
-            words, at = hash_words(*text_bytes(batch["text"]))
-            if len(words) < window:
+            at, doc, at_start, value, anchor = _windows(batch["text"], window)
+            if not len(value):
                 continue
-            doc = np.repeat(np.arange(len(at) - 1), np.diff(at))
-            at_start = np.flatnonzero(doc[:len(doc) - window + 1] == doc[window - 1:])
-            value = hash_runs(words, window)[at_start]
-            group = (anchors(words, at, window)[at_start] % np.uint64(groups)).astype(np.int32)
+            group = group_of(anchor, value, heavy, groups)
             order = np.argsort(value, kind="stable")
             new = np.diff(value[order], prepend=~value[order[:1]]) != 0
-            smallest = doc[at_start[order]][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+            smallest = doc[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
             settled = np.zeros(len(order), bool)
-            settled[order] = doc[at_start[order]] != smallest
+            settled[order] = doc[order] != smallest
             order = np.lexsort((settled, group)) if settled.any() else np.argsort(group, kind="stable")
             cuts = np.flatnonzero(np.diff(group[order] * 2 + settled[order], prepend=-1, append=-1))
-            number, first = batch["doc_id"].to_numpy()[doc[at_start]], at_start - at[doc[at_start]]
+            number, first = batch["doc_id"].to_numpy()[doc], at_start - at[doc]
             rows = []
             for a, b in zip(cuts, cuts[1:]):
                 own = order[a:b]

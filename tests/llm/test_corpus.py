@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,20 @@ def test_repeated_passages(docs):
     assert found(repeats.remove_repeats(docs)) == want
 
 
+def test_windows_of_a_common_anchor_are_dealt_out(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"the {k}" for k in rng.integers(0, 10**9, 60)) for _ in range(60)]
+    rows = [(k, t) for k, t in enumerate(texts + texts[:5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    heavy = repeats.heavy_anchors(docs, 20, 1)
+    *_, value, anchor = repeats._windows(pa.array(texts), 13)
+    even = len(value) / 20
+    assert np.bincount((anchor % np.uint64(20)).astype(int)).max() > 3 * even
+    assert np.bincount(repeats.group_of(anchor, value, heavy, 20)).max() < 2 * even
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 4000)
+    assert {k: v[1] for k, v in found(repeats.remove_repeats(docs)).items()} == {k: 120 * (k >= 60) for k, _ in rows}
+
+
 def test_equal_windows_have_equal_anchors():
     rng = np.random.default_rng(0)
     inside = rng.integers(0, 9, 13).astype(np.uint64)
