@@ -23,6 +23,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def has_odd_space(text: str) -> bool:
+    """Whether a text has white space other than spaces and line feeds, so that it must be encoded whole."""
+    return any(c in text for c in _ODD_SPACE)
+
+
 class WordEncoder:
     """Gives the same ids as encoding a whole text with the tokenizer file.
 
@@ -45,7 +50,7 @@ class WordEncoder:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _pieces(self, text: str) -> list[str]:
-        if any(c in text for c in _ODD_SPACE):
+        if has_odd_space(text):
             return [text]
         if self.drops_space:
             if not any(c in text for c in _OWN_CASE):

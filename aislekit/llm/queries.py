@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislekit.llm import archives, language, leaks, near_duplicates, packing, repeats, secrets, token_files, vectors
+from aislekit.llm import (alignment, archives, filter_audit, language, leaks, near_duplicates, packing, repeats, secrets, suffix_tree,
+                          token_files, vectors)
 from aislekit.llm.common import read_table
 from aislekit.llm.encoding import tokenizer_path
 from aislekit.session import checkpoint_root, new_run_id
@@ -62,3 +63,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that training documents hold."""
     return leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common the links between their tokens are."""
+    return alignment.align_tokenizers(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("learned"))
+    return suffix_tree.score_texts(docs).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
