@@ -56,14 +56,15 @@ def likely_among(df: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataF
     return marked.where(byte.bitwiseAND(F.expr("shiftleft(1, cast(_bit % 8 as int))")) != 0).select(df.columns)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``most`` text bytes (or one row)."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SLICE_BYTES, rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``most`` text bytes (or one row) and, if given, at most ``rows`` rows."""
     for batch in batches:
         sizes = np.cumsum(_lengths(batch.column(text)))
         start = 0
         while start < batch.num_rows:
             before = sizes[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(sizes, before + most, "right")))
+            stop = min(stop, start + rows) if rows else stop
             yield batch.slice(start, stop - start)
             start = stop
 

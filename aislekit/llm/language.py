@@ -27,17 +27,23 @@ FAMILIES = {
 UNKNOWN = "und"
 # Hashed sequences of two to four bytes.
 FEATURES = 2048
+# Texts whose features are held at once, 16 KB each.
+ROWS = 512
 # At most about so many labelled documents of each language are used for fitting.
 SAMPLE_PER_LANGUAGE = 1500
 # Held-out documents of one length that a limit needs.
 FEWEST = 20
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # and some numbers, such as fractions
 
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 _FOLD[:65] = 32  # white space, digits and most punctuation only part words
 
 
+def has_letters(text: str | None) -> bool:
+    return any(m[0].isalpha() for m in _LETTER.finditer(text or ""))
+
+
 def features(texts: pa.Array) -> np.ndarray:
     """A row of unit length per text, from the counts of its hashed byte sequences."""
     data, offsets = text_bytes(texts)
@@ -92,7 +98,7 @@ class LanguageModel:
     def label(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score of each text; without letters, ``und`` and 0."""
         found, score = self.predict(features(texts))
-        letters = [bool(t) and _LETTER.search(t) is not None for t in texts.to_pylist()]
+        letters = [has_letters(t) for t in texts.to_pylist()]
         return [f if there else UNKNOWN for f, there in zip(found, letters)], np.where(letters, score, 0.0)
 
 
@@ -114,7 +120,7 @@ def fit_language_model(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < shares[F.col("lang")] * 1_000_003)
 
     def rows(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, rows=ROWS):
             yield pa.RecordBatch.from_arrays([batch["lang"].cast(pa.string()), pa.array(list(features(batch["text"])), pa.list_(pa.float64()))], ["lang", "x"])
 
     sample = stored(chosen.select("text", "lang").mapInArrow(rows, "lang string, x array<double>"), "languages")
@@ -139,7 +145,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     schema = kept.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
 
     def label(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, rows=ROWS):
             found, score = model.label(batch["text"])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string()), pa.array(score)], schema.names)
 
@@ -164,7 +170,7 @@ def fit_known_languages(docs: DataFrame) -> tuple[LanguageModel, np.ndarray]:
     chosen = docs.where(held_out & F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003))
 
     def rate(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, rows=ROWS):
             found, score = model.label(batch["text"])
             right = pa.array([f == lang for f, lang in zip(found, batch["lang"].to_pylist())], pa.bool_())
             yield pa.RecordBatch.from_arrays([pa.array(_sizes(batch["text"])), pa.array(score)], ["size", "score"]).filter(right)
@@ -192,12 +198,12 @@ def in_known_language(docs: DataFrame, model: LanguageModel, least: np.ndarray |
     limits = np.zeros(65) if least is None or not model.families else least
 
     def keep(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, rows=ROWS):
             if model.families:
                 found, score = model.label(batch["text"])
                 known = (np.array(found, object) != UNKNOWN) & (score >= limits[_sizes(batch["text"])])
             else:
-                known = [bool(t) and _LETTER.search(t) is not None for t in batch["text"].to_pylist()]
+                known = [has_letters(t) for t in batch["text"].to_pylist()]
             yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

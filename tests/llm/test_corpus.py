@@ -228,7 +228,7 @@ def test_languages(spark, monkeypatch):
     labelled = spark.createDataFrame(rows[:160], "doc_id long, text string, lang string")
     model = language.fit_language_model(labelled)
     assert model.families == {"germanic": ["de", "en"], "romance": ["es", "fr"]}
-    rest = spark.createDataFrame([*rows[160:], (900, None, "en"), (901, "12 --", "en"), (902, "", None)], "doc_id long, text string, lang string")
+    rest = spark.createDataFrame([*rows[160:], (900, None, "en"), (901, "12 --", "en"), (902, "", None), (903, "½ ² Ⅷ", None)], "doc_id long, text string, lang string")
     got = language.identify_languages(rest, model).collect()
     assert all(r.lang_pred == r.lang and 0 <= r.score <= 1 for r in got if r.doc_id < 900)
     assert {(r.lang_pred, r.score) for r in got if r.doc_id >= 900} == {("und", 0.0)}
