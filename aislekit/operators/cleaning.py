@@ -33,17 +33,28 @@ def order_validity():
             & F.col("order_dow").between(0, 6) & F.col("order_hour_of_day").between(0, 23))
 
 
+def order_groups(orders: DataFrame) -> DataFrame:
+    """One row per order id, null included: the row that cleaning keeps, and ``row_count``, the rows with that id."""
+    others = [c for c in ORDER_COLUMNS if c != "order_id"]
+    return (orders.select(*ORDER_COLUMNS).groupBy("order_id")
+            .agg(F.count(F.lit(1)).alias("row_count"), F.min(F.struct(*others)).alias("_row"))
+            .select("order_id", *[F.col(f"_row.{c}").alias(c) for c in others], "row_count"))
+
+
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Order headers, cleaned in this order: one row per order id; required
     fields present; day and hour in range; a missing gap becomes 0.0.
 
     Dedupe runs before validation, so an invalid twin can displace a valid
-    row.  Rows with a null ``order_id`` collapse to one row in the dedupe and
-    that row fails the checks, so they are dropped up front.  The zero fill
-    lowers mean gaps (first orders count as 0 days), as downstream features expect.
+    row.  The zero fill lowers mean gaps (first orders count as 0 days), as
+    downstream features expect.
     """
-    survivors = one_row_per_key(orders.select(*ORDER_COLUMNS), "order_id")
-    return (survivors.filter(order_validity())
+    return clean_order_groups(order_groups(orders))
+
+
+def clean_order_groups(groups: DataFrame) -> DataFrame:
+    """``clean_orders`` from a stored ``order_groups`` table."""
+    return (groups.filter(F.col("order_id").isNotNull() & order_validity())
             .withColumn("days_since_prior_order", F.coalesce("days_since_prior_order", F.lit(0.0)))
             .withColumn("quality_status", F.lit("CLEAN"))
             .select(*ORDER_COLUMNS, "quality_status"))
@@ -53,9 +64,7 @@ def enrich_products(products: DataFrame, aisles: DataFrame, departments: DataFra
     """One row per product id with a space-trimmed name and its aisle and department names.
 
     Only U+0020 is trimmed; no-break spaces, case and accents stay.  Unknown or
-    null aisle and department ids give null names.  Pass aisles and
-    departments with a broadcast hint when they are small (see
-    ``functions.joins``); otherwise they are joined by sort-merge.
+    null aisle and department ids give null names.
     """
     one = one_row_per_key(products.select("product_id", "product_name", "aisle_id", "department_id"),
                           "product_id")
@@ -116,3 +125,19 @@ def enrich_order_lines(lines: DataFrame, orders_cleaned: DataFrame, products_enr
     return (lines.join(order_cols, "order_id")
             .join(product_cols, "product_id")
             .select(*ENRICHED_LINE_COLUMNS, *keep))
+
+
+def rejected_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Every line that ``enrich_order_lines`` leaves out, with the first ``reason`` that applies.
+
+    ``orders`` and ``products`` are the raw tables.  One aggregate over the orders tells both whether an order
+    is known and whether the row that cleaning keeps of it is valid.  Repeated lines stay; repeated orders and
+    products add none.
+    """
+    known = order_groups(orders.where("order_id is not null")).select(
+        "order_id", F.coalesce(order_validity(), F.lit(False)).alias("_valid"))
+    sold = products.select("product_id").where("product_id is not null").distinct().withColumn("_sold", F.lit(True))
+    reason = (F.when(F.col("_valid").isNull(), "missing_order").when(~F.col("_valid"), "rejected_order")
+              .when(F.col("_sold").isNull(), "unknown_product"))
+    return (lines.join(known, "order_id", "left").join(sold, "product_id", "left")
+            .withColumn("reason", reason).where("reason is not null").select(*lines.columns, "reason"))

@@ -228,3 +228,9 @@ def user_product_features(user_products: DataFrame, product_feats: DataFrame, k:
                     "product_rank_for_user",
                     F.when(F.col("product_rank_for_user") <= k, 1).otherwise(0).alias("is_favorite_product"),
                     "product_name", "aisle_name", "department_name", "product_reorder_rate"))
+
+
+def favorite_products(user_product_features: DataFrame) -> DataFrame:
+    """Every shopper's favourites from the shopper-by-product table."""
+    return user_product_features.filter(F.col("is_favorite_product") == 1).select(
+        "user_id", "product_id", "product_name", "user_product_order_count", "product_rank_for_user")

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislekit.functions import ranking
-from aislekit.operators import approx, basket, quality, reorder, sampling, segments
+from aislekit.operators import approx, basket, cleaning, features, quality, reorder, sampling, segments
 from aislekit.plans import layers
 from aislekit.plans.context import RetailData
 from aislekit.plans.modeling import ReorderJobs
-from aislekit.session import workspace
+from aislekit.session import stored, workspace
+from aislekit.sources import raw
 from aislekit.sources.tables import TableStore
 from aislekit.streaming import jobs
 
@@ -42,15 +43,16 @@ def store_for(spark: SparkSession, data_dir: str) -> TableStore:
 
 def silver_orders_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned order headers, stored in the cleaned layer with the rows that each step removed."""
-    d, store = _data(spark, data_dir), store_for(spark, data_dir)
-    store.write(quality.cleaning_funnel(d.orders), "silver", "orders_cleaned_report")
-    return store.write(d.orders_cleaned, "silver", "orders_cleaned")
+    store = store_for(spark, data_dir)
+    groups = stored(cleaning.order_groups(RetailData(spark, data_dir).orders), "order_groups")
+    store.write(quality.group_funnel(groups), "silver", "orders_cleaned_report")
+    return store.write_processed(cleaning.clean_order_groups(groups), "silver", "orders_cleaned")
 
 
 def _write_enriched(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
     """Stores an enriched table and a report on its missing names."""
     store = store_for(spark, data_dir)
-    table = store.write(df, "silver", name)
+    table = store.write_processed(df, "silver", name)
     store.write(quality.name_gaps(table, name), "silver", f"{name}_report")
     return table
 
@@ -61,13 +63,23 @@ def silver_products_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_user_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return store_for(spark, data_dir).write(d.user_order_history, "silver", "user_order_history")
+    return store_for(spark, data_dir).write_processed(d.user_order_history, "silver", "user_order_history")
 
 
 def silver_order_lines_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_enriched(spark, data_dir, _data(spark, data_dir).lines_enriched, "order_products_enriched")
 
 
+def rejected_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order lines that enrichment drops, stored with their number per reason."""
+    store = store_for(spark, data_dir)
+    lines = raw.read_order_lines(spark, data_dir, with_source=True)
+    rejected = store.write(cleaning.rejected_lines(lines, raw.read_raw(spark, data_dir, "grocery_orders"), raw.read_raw(spark, data_dir, "products")),
+                           "silver", "rejected_order_lines")
+    store.write(rejected.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("lines")), "silver", "rejected_order_lines_report")
+    return rejected
+
+
 # ------------------------------------------------------------ feature layer
 
 def user_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,27 +88,22 @@ def user_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     d = RetailData(spark, data_dir)
-    return store_for(spark, data_dir).write(d.user_features, "gold", "user_features")
+    return store_for(spark, data_dir).write_processed(d.user_features, "gold", "user_features")
 
 
 def gold_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _data(spark, data_dir)
-    return store_for(spark, data_dir).write(d.product_features, "gold", "product_features")
+    d = RetailData(spark, data_dir)
+    return store_for(spark, data_dir).write_processed(d.product_features, "gold", "product_features")
 
 
 def gold_user_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopper-by-product features, stored with a report of every shopper's favourites."""
     store = store_for(spark, data_dir)
-    table = store.write(_data(spark, data_dir).user_product_features, "gold", "user_product_features")
-    store.write(_favorites(table), "gold", "user_product_features_report")
+    table = store.write_processed(_data(spark, data_dir).user_product_features, "gold", "user_product_features")
+    store.write(features.favorite_products(table), "gold", "user_product_features_report")
     return table
 
 
-def _favorites(user_product_features: DataFrame) -> DataFrame:
-    return user_product_features.filter(F.col("is_favorite_product") == 1).select(
-        "user_id", "product_id", "product_name", "user_product_order_count", "product_rank_for_user")
-
-
 def top_users_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     h = _data(spark, data_dir).user_order_history
     return ranking.top_n(h, [F.col("total_orders").desc(), "user_id"], 10) \
@@ -104,14 +111,14 @@ def top_users_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _data(spark, data_dir).product_features
+    p = RetailData(spark, data_dir).product_features
     return ranking.top_n(p, [F.col("total_times_ordered").desc(), "product_id"], 20).select(
         "product_id", "product_name", "department_name", "total_times_ordered", "unique_users_ordered",
         "product_reorder_rate")
 
 
 def user_favorite_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _favorites(_data(spark, data_dir).user_product_features)
+    return features.favorite_products(_data(spark, data_dir).user_product_features)
 
 
 def user_activity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,54 +138,42 @@ def department_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segments_marketing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketing export, stored in the feature layer with every segment report."""
     store = store_for(spark, data_dir)
-    users = store.write(RetailData(spark, data_dir).user_features, "gold", "user_features")
-    for name, report in segment_reports(users).items():
+    users = store.write_processed(RetailData(spark, data_dir).user_features, "gold", "user_features")
+    for name, report in segments.segment_reports(users).items():
         store.write(report, "gold", name)
     return store.write(segments.marketing_export(users), "gold", "customer_segments_marketing")
 
 
-def segment_reports(users: DataFrame) -> dict[str, DataFrame]:
-    """Every report of the segmentation run, from the shopper feature table."""
-    export = segments.marketing_export(users)
-    return {
-        "segment_distribution": segments.segment_distribution(users),
-        "segment_profile": segments.segment_profile(users),
-        "rfm_score_histogram": segments.rfm_score_histogram(users),
-        "customer_health": segments.customer_health(users),
-        "segment_summary": segments.segment_summary(export),
-    }
-
-
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_distribution(_data(spark, data_dir).user_features)
+    return segments.segment_distribution(RetailData(spark, data_dir).user_features)
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_profile(_data(spark, data_dir).user_features)
+    return segments.segment_profile(RetailData(spark, data_dir).user_features)
 
 
 def rfm_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.rfm_score_histogram(_data(spark, data_dir).user_features)
+    return segments.rfm_score_histogram(RetailData(spark, data_dir).user_features)
 
 
 def customer_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.customer_health(_data(spark, data_dir).user_features)
+    return segments.customer_health(RetailData(spark, data_dir).user_features)
 
 
 def segment_playbook(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.assign_playbook(_data(spark, data_dir).user_features, segments.playbook_table(spark))
+    return segments.assign_playbook(RetailData(spark, data_dir).user_features, segments.playbook_table(spark))
 
 
 def segment_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_examples(segments.marketing_export(_data(spark, data_dir).user_features))
+    return segments.segment_examples(segments.marketing_export(RetailData(spark, data_dir).user_features))
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_summary(segments.marketing_export(_data(spark, data_dir).user_features))
+    return segments.segment_summary(segments.marketing_export(RetailData(spark, data_dir).user_features))
 
 
 def segment_shopping_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_shopping_times(_data(spark, data_dir).user_features)
+    return segments.segment_shopping_times(RetailData(spark, data_dir).user_features)
 
 
 # ------------------------------------------------------------ market basket
@@ -188,11 +183,11 @@ def basket_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return basket.basket_size_distribution(_data(spark, data_dir).baskets)
+    return basket.basket_size_distribution(RetailData(spark, data_dir).baskets)
 
 
 def multi_item_basket_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return basket.multi_item_basket_share(_data(spark, data_dir).baskets)
+    return basket.multi_item_basket_share(RetailData(spark, data_dir).baskets)
 
 
 def product_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +284,7 @@ def aisle_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned orders and their enriched lines per day of week and hour of day,
     with each slot's share of all orders, for staffing and delivery slots."""
-    d = _data(spark, data_dir)
+    d = RetailData(spark, data_dir)
     lines = d.baskets.select("order_id", "basket_lines")
     slots = (d.orders_cleaned.select("order_id", "order_dow", "order_hour_of_day")
              .join(lines, "order_id", "left")
@@ -374,7 +369,7 @@ def approx_cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _data(spark, data_dir)
+    d = RetailData(spark, data_dir)
     return approx.percentiles({
         "basket_size": d.baskets.select("basket_lines"),
         "orders_per_user": d.user_order_history.select("total_orders")})

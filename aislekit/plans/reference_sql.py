@@ -633,3 +633,60 @@ SELECT o.order_dow, o.order_hour_of_day, count(*) AS orders, CAST(coalesce(sum(b
        count(*) * 100.0 / (SELECT count(*) FROM cleaned_orders) AS order_share_pct
 FROM cleaned_orders o LEFT JOIN basket b USING (order_id)
 GROUP BY o.order_dow, o.order_hour_of_day"""
+
+REJECTED_ORDER_LINES_SQL = _with(_CLEANED_ORDERS) + """,
+tagged AS (
+  SELECT order_id, product_id, add_to_cart_order, reordered, 'order_products_prior' AS source_file FROM order_products_prior
+  UNION ALL
+  SELECT order_id, product_id, add_to_cart_order, reordered, 'order_products_train' FROM order_products_train
+),
+reasons AS (
+  SELECT t.*, CASE WHEN NOT EXISTS (SELECT 1 FROM grocery_orders o WHERE o.order_id = t.order_id) THEN 'missing_order'
+                   WHEN NOT EXISTS (SELECT 1 FROM cleaned_orders c WHERE c.order_id = t.order_id) THEN 'rejected_order'
+                   WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = t.product_id) THEN 'unknown_product' END AS reason
+  FROM tagged t
+)
+SELECT * FROM reasons WHERE reason IS NOT NULL"""
+
+_TIMELINE = """
+timeline AS (
+  SELECT *, total - day AS age FROM (
+    SELECT *, sum(days_since_prior_order) OVER (PARTITION BY user_id ORDER BY order_number
+                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS day,
+           sum(days_since_prior_order) OVER (PARTITION BY user_id) AS total
+    FROM cleaned_orders)
+)"""
+
+RESTOCK_REMINDERS_SQL = _with(*_SILVER, _TIMELINE) + """,
+bought AS (
+  SELECT l.user_id, l.product_id, any_value(l.product_name) AS product_name, count(DISTINCT l.order_id) AS purchase_orders,
+         min(t.day) AS first_day, max(t.day) AS last_day, max(t.total) AS today
+  FROM lines_enriched l JOIN timeline t USING (order_id) GROUP BY l.user_id, l.product_id
+),
+gaps AS (
+  SELECT *, (last_day - first_day) / (purchase_orders - 1) AS avg_days_between, today - last_day AS days_since_purchase
+  FROM bought WHERE purchase_orders >= 2
+)
+SELECT user_id, product_id, product_name, purchase_orders, avg_days_between, days_since_purchase,
+       days_since_purchase >= avg_days_between AS due FROM gaps"""
+
+SEGMENT_MIGRATION_SQL = _with(*_SILVER, _TIMELINE) + """,
+basket AS (SELECT order_id, count(*) AS k FROM lines_enriched GROUP BY order_id),
+moments AS (
+  SELECT 'now' AS moment, * FROM timeline LEFT JOIN basket USING (order_id)
+  UNION ALL SELECT 'before', * FROM timeline LEFT JOIN basket USING (order_id) WHERE age >= 30
+),
+measures AS (
+  SELECT user_id, moment, arg_max(days_since_prior_order, order_number * 1000 + days_since_prior_order) AS gap, count(*) AS orders, avg(k) AS items
+  FROM moments GROUP BY user_id, moment HAVING count(k) > 0
+),
+segments AS (
+  SELECT user_id, moment,
+         CASE WHEN gap <= 14 AND orders >= 30 AND items >= 15 THEN 'CHAMPIONS' WHEN gap <= 14 AND orders >= 15 THEN 'LOYAL'
+              WHEN gap <= 14 THEN 'PROMISING' WHEN gap <= 21 THEN 'POTENTIAL' WHEN orders >= 30 THEN 'AT_RISK'
+              WHEN orders >= 15 THEN 'NEED_ATTENTION' ELSE 'HIBERNATING' END AS segment
+  FROM measures
+)
+SELECT n.user_id, b.segment AS previous_segment, n.segment AS current_segment
+FROM segments n LEFT JOIN segments b ON b.user_id = n.user_id AND b.moment = 'before'
+WHERE n.moment = 'now'"""

@@ -52,3 +52,6 @@ RAW_TABLES = {
 }
 
 LINE_TABLES = ("order_products_prior", "order_products_train")
+
+# Free text, which may hold any character.
+NAME_COLUMNS = ("department", "aisle", "product_name")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +82,7 @@ def dataset_tag(data_dir: str) -> str:
 
 
 WORKSPACE_CONF = "spark.aislekit.workspace"
+INTERMEDIATES = "intermediates"
 
 
 def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
@@ -96,15 +99,41 @@ def _workspace_root(spark: SparkSession) -> str:
     return (spark.conf.get(WORKSPACE_CONF, None) or f"{checkpoint_root(spark)}/aislekit").rstrip("/")
 
 
+_NOTES: list[list[str]] = []
+
+
+@contextmanager
+def noting_folders() -> Iterator[list[str]]:
+    """A list of the folders that this process writes meanwhile: table versions, snapshots and intermediate copies."""
+    notes: list[str] = []
+    _NOTES.append(notes)
+    try:
+        yield notes
+    finally:
+        _NOTES[:] = [n for n in _NOTES if n is not notes]
+
+
+@contextmanager
+def writing_folder(path: str) -> Iterator[None]:
+    """Notes a new folder once its write has ended or failed."""
+    try:
+        yield
+    finally:
+        for notes in _NOTES:
+            notes.append(path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder of the shared workspace and read back.
 
     Later steps start from these files, also after an executor is lost, read only the columns they need,
     and know the table's size, so that Spark's own threshold decides whether joins broadcast it.  The
-    folders, ``intermediates/<name>-<id>``, may be deleted once the job's result has been read.
+    folders, ``intermediates/<name>-<id>``, may be deleted once the job's result has been read; builds of stored
+    tables remove their own (see ``sources.retention``).
     """
-    path = f"{_workspace_root(df.sparkSession)}/intermediates/{name}-{new_run_id()}"
-    df.write.parquet(path)
+    path = f"{_workspace_root(df.sparkSession)}/{INTERMEDIATES}/{name}-{new_run_id()}"
+    with writing_folder(path):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -35,11 +35,21 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     return sha256(repr(sorted(files)).encode()).hexdigest()[:16]
 
 
+# Quotes inside quoted fields are doubled, and an unquoted empty field is null while ``""`` is empty text: Spark
+# takes both for null unless null is read as something that no field holds.
+CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\0", "emptyValue": ""}
+
+
+def csv_options(schema: T.StructType | None) -> dict:
+    """Options to read a CSV export.  Names may hold line breaks, so files with names are read whole, one per task;
+    files of ids, numbers and codes can be split."""
+    return CSV_OPTIONS | {"multiLine": schema is None or any(f.name in schemas.NAME_COLUMNS for f in schema)}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Header CSV scan.  Quotes are escaped by doubling them, as CSV exports do,
-    so a name such as ``Pie 9"", Frozen`` keeps its comma and its columns stay put.
-    Without a schema the types are inferred (an extra pass over the file)."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    """Header CSV scan of a file or a folder of files, each with a header.  Without a schema the types are
+    inferred (an extra pass over the file)."""
+    reader = spark.read.options(**csv_options(schema))
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)

@@ -18,6 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aislekit.session import writing_folder
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -57,6 +59,10 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+# When a row of a cleaned or feature table was made.
+PROCESSING_TIME = "processing_time"
+
+
 class TableStore:
     """Parquet tables grouped in layers under one root folder."""
 
@@ -85,11 +91,16 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         path = self.new_version(layer, name)
-        writer.parquet(path)
+        with writing_folder(path):
+            writer.parquet(path)
         if run_id:
             touch(self.spark, f"{path}/_BUILD_{run_id}")
         return self.spark.read.parquet(path)
 
+    def write_processed(self, df: DataFrame, layer: str, name: str, run_id: str | None = None) -> DataFrame:
+        """``write`` with a column ``processing_time``, which the returned table leaves out."""
+        return self.write(df.withColumn(PROCESSING_TIME, F.current_timestamp()), layer, name, run_id=run_id).drop(PROCESSING_TIME)
+
     def read(self, layer: str, name: str) -> DataFrame:
         path = self.current(layer, name)
         if path is None:
@@ -109,7 +120,7 @@ class TableStore:
         ``<database>.<table>`` (database ``<layer>_db`` by default), created if
         absent and pointing at the stored files, so SQL users can query them."""
         db = database or f"{layer}_db"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{layer}'")
         names = []
         for t in self.tables(layer):
             full = f"`{db}`.`{t}`"
@@ -138,10 +149,15 @@ def layer_summary(tables: dict[str, DataFrame]) -> DataFrame:
 def write_snapshot(df: DataFrame, path: str, version: int) -> None:
     """Store ``df`` as snapshot ``version``.  Only that version's partition is
     replaced (dynamic partition overwrite); earlier versions stay as they were."""
-    (df.withColumn("loaded_at", F.current_timestamp())
-     .withColumn("snapshot_version", F.lit(int(version)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_version").parquet(path))
+    with writing_folder(snapshot_folder(path, version)):
+        (df.withColumn("loaded_at", F.current_timestamp())
+         .withColumn("snapshot_version", F.lit(int(version)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("snapshot_version").parquet(path))
+
+
+def snapshot_folder(path: str, version: int) -> str:
+    return f"{path}/snapshot_version={int(version)}"
 
 
 def read_snapshot(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:

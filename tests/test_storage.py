@@ -5,12 +5,15 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from aislekit.operators import segments
 from aislekit.plans import layers
 from aislekit.plans import queries as Q
 from aislekit.plans.context import RetailData
+from aislekit.session import noting_folders, stored
 from aislekit.sources import raw
-from aislekit.sources.tables import (TableStore, clustered_write, layer_summary, read_snapshot, snapshot_history,
-                                     write_snapshot)
+from aislekit.sources.retention import reading, remove_unused, snapshots_in_use
+from aislekit.sources.tables import (PROCESSING_TIME, TableStore, clustered_write, layer_summary, path_exists, read_snapshot,
+                                     snapshot_folder, snapshot_history, write_snapshot)
 from tests.compare import assert_same_rows
 
 
@@ -76,7 +79,7 @@ def test_rerun_after_stop_replaces_half_written_tables(spark, sf001):
     done = layers.build_clean_and_features(spark, sf001, store, "r2")
     assert len(done) == 7
     for layer, name in done:
-        a, b = store.read(layer, name), once.read(layer, name)
+        a, b = (s.read(layer, name).drop(PROCESSING_TIME) for s in (store, once))
         assert a.columns == b.columns
         assert assert_same_rows(a, b.toPandas()) == b.count()
 
@@ -93,7 +96,9 @@ def test_end_to_end_counts(spark, sf001):
     assert rows[("gold", "user_features")] == Q.gold_user_features(spark, sf001).count()
     assert rows[("gold", "association_rules")] == Q.market_basket_rules(spark, sf001).count()
     assert rows[("bronze", "order_products")] == raw.read_order_lines(spark, sf001).count()
-    assert len(rows) == 16
+    assert len(rows) == 32
+    assert {"orders_cleaned_report", "products_enriched_report", "order_products_enriched_report"} <= {t for _, t in rows}
+    assert {*segments.SEGMENT_REPORTS, "rule_summary", "user_product_features_report"} <= {t for _, t in rows}
 
 
 def test_manifest_flags_missing_and_extra(spark, tmp_path):
@@ -129,3 +134,34 @@ def test_value_counts(spark, sf001):
     assert abs(sum(r.share_pct for r in rows) - 100.0) < 1e-9
     assert [r["count"] for r in rows] == sorted((r["count"] for r in rows), reverse=True)
     assert len(quality.value_counts(orders, "order_dow", 3).collect()) == 3
+
+
+def test_builds_leave_one_copy_and_spare_readers(spark, sf001):
+    root = tempfile.mkdtemp(prefix="aislekit-old-")
+    store, path = TableStore(spark, root), f"{root}/snapshots/grocery_orders"
+    orders = raw.read_raw(spark, sf001, "grocery_orders")
+    with noting_folders() as written:
+        for version in range(3):
+            write_snapshot(orders.limit(10 + version), path, version)
+        for run in ("a", "b"):
+            store.write(orders.limit(ord(run)), "silver", "orders_cleaned")
+        stored(orders.limit(1), "copy")
+    other = store.write(orders.limit(7), "gold", "not_noted")  # written outside of the run
+    with reading(spark, snapshot_folder(path, 1)) as in_use:
+        removed = {tuple(r) for r in remove_unused(spark, written).collect()}
+        assert {t for t, _ in removed} == {"grocery_orders", "orders_cleaned", "intermediates"} and len(removed) == 3
+        assert {tuple(r) for r in snapshots_in_use(spark, path).collect()} == {(1, 11, True), (2, 12, False)}
+        assert remove_unused(spark, written).count() == 0
+        assert in_use.count() == 11
+    assert remove_unused(spark, written).count() == 1
+    assert {tuple(r) for r in snapshots_in_use(spark, path).collect()} == {(2, 12, False)}
+    assert store.read("silver", "orders_cleaned").count() == ord("b") and other.count() == 7
+
+
+def test_builds_remove_their_intermediates(spark, sf001):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="aislekit-own-"))
+    with noting_folders() as written:
+        layers.build_clean_and_features(spark, sf001, store, "r1")
+    copies = [f for f in written if "/intermediates/" in f]
+    assert copies and not any(path_exists(spark, f) for f in copies)
+    assert all(path_exists(spark, f) for f in written if f not in copies)
