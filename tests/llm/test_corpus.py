@@ -219,6 +219,64 @@ def test_leaks(spark):
     assert leaks.find_leaks(docs, table.limit(0)).count() == 0
 
 
+def plain_leaks(docs: dict, items: list[tuple[int, str]]) -> dict:
+    """Every passage against every part of every item, word by word."""
+    def words(text):
+        return re.findall(r"[\u4e00-\u9fff]|[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F\u4e00-\u9fff]+", text.lower())
+
+    def overlap(part, around):
+        size = min(2, len(part))
+        runs, there = ([tuple(x[k:k + size]) for k in range(len(x) - size + 1)] for x in (part, around))
+        return sum(r in set(there) for r in runs) / len(runs) if size else 1.0
+    parts = [(n, p.tolist()) for n, (_, t) in enumerate(items) if len(words(t)) >= 5 for p in np.array_split(words(t), -(-len(words(t)) // 32))]
+    uses = defaultdict(int)
+    for _, p in parts:
+        for w in set(p):
+            uses[w] += 1
+    mean = sum(len(p) for _, p in parts) / len(parts)
+    weights = [{w: np.log(1 + (len(parts) - uses[w] + 0.5) / (uses[w] + 0.5)) * 2.2 * p.count(w) / (p.count(w) + 1.2 * (0.25 + 0.75 * len(p) / mean))
+                for w in set(p)} for _, p in parts]
+    found = {}
+    for d, text in docs.items():
+        own = words(text or "")
+        for item, t in items:
+            w = words(t)
+            if 0 < len(w) < 5 and any(own[k:k + len(w)] == w for k in range(len(own))):
+                found[d, item] = 0.0
+        for start in range(0, len(own), 32):
+            passage = set(own[start:start + 64])
+            for (n, _), weight in zip(parts, weights):
+                score = sum(v for w, v in weight.items() if w in passage)
+                if score < 0.7 * sum(weight.values()):
+                    continue
+                item, t = items[n]
+                size, (question, answer) = len(words(t)), re.fullmatch(r"(.*[.?!])\s+(\S.*)", t, re.DOTALL).groups() if re.search(r"[.?!]\s+\S", t) else (t, "")
+                around = own[max(0, start - size):start + 64 + size]
+                if min(overlap(words(question), around), overlap(words(answer), around)) >= 0.75:
+                    found[d, item] = max(found.get((d, item), 0), score)
+    return found
+
+
+def test_leaks_equal_brute_force(spark, monkeypatch):
+    """Over a thousand made-up items: edited ones, short ones, one in Chinese, and two texts under one id."""
+    rng = np.random.default_rng(9)
+    items = [(k, prose(100 + k, 12 + k % 50) + ". " + prose(5000 + k, 4)) for k in range(1100)]
+    items += [(7, prose(9000, 20)), (2000, "Zebra!"), (2001, "zebra quagga"), (2002, "中文測試題目的答案"), (2003, "##"), (2004, "貓狗")]
+    texts = {0: "no zebra, quagga", 1: "前文中文測試題目的答案後文", 2: "quagga zebra 貓 狗", 3: None, 4: items[7][1], 5: "x " * 40 + items[1100][1]}
+    for d in range(6, 40):
+        words = items[int(rng.integers(1100))][1].split()
+        for _ in range(int(rng.integers(len(words) // 3 + 1))):
+            words[int(rng.integers(len(words)))] = "changed"
+        texts[d] = " ".join([prose(d, int(rng.integers(60))), *words, prose(d + 50, 30)])
+    want = plain_leaks(texts, items)
+    assert {(0, 2000), (0, 2001), (1, 2002), (2, 2000), (2, 2004), (4, 7), (5, 7)} <= want.keys() and 15 < len(want) < 40  # some edited items are found, others are not
+    docs, table = spark.createDataFrame(list(texts.items()), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    for size in (1000, 5000):  # two indexes, or one
+        monkeypatch.setattr(leaks, "INDEX_ITEMS", size)
+        got = {(r.doc_id, r.item_id): r.score for r in leaks.find_leaks(docs, table).groupBy("doc_id", "item_id").agg(F.max("score").alias("score")).collect()}
+        assert got == {k: pytest.approx(v, rel=1e-3) for k, v in want.items()}
+
+
 def test_languages(spark, monkeypatch):
     """Invented words with the letter habits of four languages."""
     rng = np.random.default_rng(5)
