@@ -258,12 +258,24 @@ def score_texts(docs: DataFrame, learned: str = "learned") -> DataFrame:
             p, usual, own, _ = sent.value.rate(_joined(away["words"], np.uint64), _joined(away["states"], np.int32), corpus)
             ids.append(docs)
             sums.append(_sums(p, usual, own, np.cumsum(sizes) - sizes))
-        sums = np.concatenate(sums)
-        return pa.table([np.concatenate(ids), *[np.ascontiguousarray(sums[c]) for c in _SUMS.names]], ["doc_id", *_SUMS.names])
-
-    parts = docs.mapInArrow(send, schema).groupBy("group").applyInArrow(rate, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    return parts.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(tree.n_tokens).cast("long").alias("train_tokens"),
-                                       F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))
+        ids, sums = np.concatenate(ids), np.concatenate(sums)
+        page = (mix(ids.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
+        order = np.argsort(page, kind="stable")
+        cuts = np.flatnonzero(np.diff(page[order], prepend=-1, append=-1)).tolist()
+        parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
+        return pa.table([pa.array([int(page[o[0]]) for o in parts], pa.int64()), pa.array([ids[o].tobytes() for o in parts], pa.binary()),
+                         pa.array([sums[o].tobytes() for o in parts], pa.binary())], ["page", "docs", "sums"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        ids, sums = _joined(table["docs"], np.int64), _joined(table["sums"], _SUMS)
+        order = np.argsort(ids, kind="stable")
+        first = np.flatnonzero(np.diff(ids[order], prepend=~ids[order[:1]]))
+        return pa.table([ids[order[first]], *[np.add.reduceat(sums[c][order], first) for c in _SUMS.names]], ["doc_id", *_SUMS.names])
+
+    # A document's words were rated in many groups.  Their sums travel by pages of documents, not row by row.
+    parts = docs.mapInArrow(send, schema).groupBy("group").applyInArrow(rate, "page long, docs binary, sums binary")
+    scored = parts.groupBy("page").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(tree.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def _joined(column: pa.ChunkedArray, kind: type | np.dtype) -> np.ndarray:
