@@ -5,10 +5,15 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
+
 # Words remembered per Python worker; others are encoded again, so results don't depend on it.
 CACHE_WORDS = 500_000
+# New words encoded as one text.
+JOINED = 200
 # Marks that part from a letter before them.
 _MARKS = ".,;:!?#$%&*()"
 # Lower case of these depends on the library.
@@ -45,10 +50,29 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.drops_space = not self._whole([" "])[0]
         self.cache: dict[str, bytes] = {}
+        # The tokens that begin a word after a space (which vocabularies write as a letter), or end a word.
+        space = self.tokenizer.id_to_token(self.tokenizer.encode(" ", add_special_tokens=False).ids[0]) if not self.drops_space else ""
+        self.edges = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.edges[[i for t, i in self.tokenizer.get_vocab().items() if (t.endswith("</w>") if self.drops_space else t.startswith(space))]] = True
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The ids of each word.  Words of letters are encoded many at a time, which takes the library a third less
+        work, and told apart by the tokens at their edges."""
+        plain = [w for w in words if (w.isalpha() if self.drops_space else w[:1] == " " and w[1:].isalpha())]
+        others = list(set(words).difference(plain))
+        groups = [plain[k:k + JOINED] for k in range(0, len(plain), JOINED)]
+        for group, ids in zip(groups, self._whole([(" " if self.drops_space else "").join(g) for g in groups])):
+            edges = 4 * np.flatnonzero(self.edges[np.frombuffer(ids, np.uint32)])
+            if len(edges) != len(group):
+                others += group
+                continue
+            cuts = [0, *(edges + 4).tolist()] if self.drops_space else [*edges.tolist(), len(ids)]
+            yield from zip(group, [ids[a:b] for a, b in zip(cuts, cuts[1:])])
+        yield from zip(others, self._whole(others))
+
     def _pieces(self, text: str) -> list[str]:
         if has_odd_space(text):
             return [text]
@@ -71,7 +95,7 @@ class WordEncoder:
         parts = words.difference(stems)
         parts.update(stems.values(), [w[len(stem):] for w, stem in stems.items()])
         fresh = list(parts.difference(cache))
-        cache.update(zip(fresh, self._whole(fresh)))
+        cache.update(self._words(fresh))
         cache.update([(w, cache[stem] + cache[w[len(stem):]]) for w, stem in stems.items()])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
