@@ -42,7 +42,7 @@ class WordEncoder:
     Strings of special tokens are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = CACHE_WORDS):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -50,6 +50,7 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.drops_space = not self._whole([" "])[0]
         self.cache: dict[str, bytes] = {}
+        self.remembered = remembered
         # The tokens that begin a word after a space (which vocabularies write as a letter), or end a word.
         space = self.tokenizer.id_to_token(self.tokenizer.encode(" ", add_special_tokens=False).ids[0]) if not self.drops_space else ""
         self.edges = np.zeros(self.tokenizer.get_vocab_size(), bool)
@@ -108,13 +109,13 @@ class WordEncoder:
         self._add(words.difference(self.cache))
         get = self.cache.__getitem__
         out = [b"".join(map(get, p)) for p in pieces]
-        if len(self.cache) > CACHE_WORDS:  # forget the newest: the earliest words are the frequent ones
-            for w in list(self.cache)[max(kept, CACHE_WORDS):]:
+        if len(self.cache) > self.remembered:  # forget the newest: the earliest words are the frequent ones
+            for w in list(self.cache)[max(kept, self.remembered):]:
                 del self.cache[w]
         return out
 
 
 @lru_cache(4)
-def encoder(path: str) -> WordEncoder:
-    """One encoder per worker process and vocabulary."""
-    return WordEncoder(path)
+def encoder(path: str, remembered: int = CACHE_WORDS) -> WordEncoder:
+    """One encoder per worker process and vocabulary, which remembers so many words."""
+    return WordEncoder(path, remembered)

@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislekit.llm.common import slices, stored
-from aislekit.llm.encoding import encoder
+from aislekit.llm.encoding import CACHE_WORDS, encoder
 
 CAPACITY = 2048
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, end_id: int = 0, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, end_id: int = 0, capacity: int = CAPACITY, keep_ids: bool = False,
+                 remembered: int = CACHE_WORDS) -> DataFrame:
     """Documents as token pieces of at most ``capacity``: doc_id, piece, start, length, ids_crc32 (and ids).
 
     Every document ends with ``end_id``; a null text has only that.  Longer documents are cut into full
-    pieces behind a first one that takes the rest.  Other columns are ignored.
+    pieces behind a first one that takes the rest.  Other columns are ignored.  Workers that remember fewer
+    words (``remembered``) take less memory, some 0.2 KB a word, and more time.
     """
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<long>" * keep_ids
     end = np.uint32(end_id).tobytes()
@@ -33,7 +35,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int = 0, capacity: in
     def cut(batches):
         for batch in slices(batches, most=1 << 20):
             rows: list[list] = [[] for _ in range(5 + keep_ids)]
-            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder(vocabulary).encode(batch["text"].to_pylist())):
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder(vocabulary, remembered).encode(batch["text"].to_pylist())):
                 ids += end
                 n, start, piece = len(ids) // 4, 0, 0
                 while start < n:
@@ -165,6 +167,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return placed.withColumn("sequence_id", F.col("_sequence") + F.col("_rank") - F.col("_first")).select(*pieces.columns, "sequence_id", "offset")
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 0, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 0, capacity: int = CAPACITY, remembered: int = CACHE_WORDS) -> DataFrame:
     """Token pieces of whole documents with their places in sequences of at most ``capacity`` ids."""
-    return pack(stored(token_pieces(docs, vocabulary, end_id, capacity), "pieces"), capacity)
+    return pack(stored(token_pieces(docs, vocabulary, end_id, capacity, remembered=remembered), "pieces"), capacity)
