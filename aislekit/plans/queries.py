@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislekit import schemas
 from aislekit.functions import ranking
-from aislekit.operators import approx, basket, cleaning, features, quality, reorder, sampling, segments
+from aislekit.operators import approx, basket, cleaning, dashboard, features, quality, reorder, sampling, segments, validation
 from aislekit.plans import layers
 from aislekit.plans.context import RetailData
 from aislekit.plans.modeling import ReorderJobs
@@ -176,6 +177,15 @@ def segment_shopping_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_shopping_times(RetailData(spark, data_dir).user_features)
 
 
+def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by segment, department and weekday with every subtotal, stored for the sales dashboard."""
+    d = RetailData(spark, data_dir)
+    d.order_products = stored(d.order_products, "basket_items")  # read for the sales and for the segments
+    items = (d.order_products.join(d.products_enriched.select("product_id", "department_name"), "product_id")
+             .join(d.orders_cleaned.select("order_id", "order_dow"), "order_id"))
+    return store_for(spark, data_dir).write(dashboard.sales_cube(items, d.user_rfm_segments), "gold", "sales_dashboard")
+
+
 # ------------------------------------------------------------ market basket
 
 def basket_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,6 +338,17 @@ def orders_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cleaning_funnel(_data(spark, data_dir).orders)
 
 
+def data_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks all raw tables against the declared rules before a build.
+
+    Stores the failing rows of each table, with the rule that they break, in the layer ``quarantine``.
+    """
+    store = store_for(spark, data_dir)
+    tables = {name: raw.read_raw(spark, data_dir, name) for name in schemas.RAW_TABLES}
+    failures = {name: store.write(validation.failing_rows(tables, name), "quarantine", name) for name in tables}
+    return store.write(validation.rule_results(tables, failures), "bronze", "data_quality_results")
+
+
 # ------------------------------------------------------------ sampling
 
 def sampling_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,6 +373,21 @@ def user_sample_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.user_sample_checks(d.orders, d.lines, user_sample(d), sampling.sampled_users(d.orders))
 
 
+def planned_user_sample(spark: SparkSession, data_dir: str, ideal_lines: float = 7e6) -> DataFrame:
+    """Lines of as many shoppers as give about ``ideal_lines``, whatever the size of the load.
+
+    Stored in the raw layer with the plan that gave the fraction and the checks of the sample.
+    """
+    d, store = RetailData(spark, data_dir), store_for(spark, data_dir)
+    low, high = ideal_lines * 5 / 7, ideal_lines * 10 / 7
+    plan = store.write(sampling.sampling_plan(d.orders, d.lines, ideal_lines, low, high), "bronze", "order_products_planned_plan")
+    fraction = plan.first()["fraction"]
+    sample = store.write(sampling.sample_by_user(d.orders, d.lines, fraction), "bronze", "order_products_planned")
+    checks = sampling.user_sample_checks(d.orders, d.lines, sample, sampling.sampled_users(d.orders, fraction), low, high)
+    store.write(checks, "bronze", "order_products_planned_report")
+    return sample
+
+
 def line_sample_tenth(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
     return sampling.line_sample(d.lines_enriched_keyed, "line_key", 0.1, 42).drop("line_key")

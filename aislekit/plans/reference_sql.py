@@ -690,3 +690,65 @@ segments AS (
 SELECT n.user_id, b.segment AS previous_segment, n.segment AS current_segment
 FROM segments n LEFT JOIN segments b ON b.user_id = n.user_id AND b.moment = 'before'
 WHERE n.moment = 'now'"""
+
+PLANNED_SAMPLE_SQL = f"""
+WITH plan AS ({SAMPLING_PLAN_SQL})
+SELECT l.order_id, l.product_id, l.add_to_cart_order, l.reordered, 42 AS sampling_seed, CAST(fraction AS DOUBLE) AS sampling_fraction
+FROM (SELECT * FROM order_products_prior UNION ALL SELECT * FROM order_products_train) l, plan
+WHERE l.order_id IN (
+  SELECT order_id FROM grocery_orders, plan
+  WHERE ('0x' || substr(md5('42:users:' || coalesce(CAST(user_id AS VARCHAR), 'null')), 1, 8))::BIGINT
+        / 4294967296.0 < fraction)"""
+
+SALES_DASHBOARD_SQL = _with(*_GOLD) + """
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(rfm_segment) = 0 THEN 'rfm_segment' END,
+                                      CASE WHEN grouping(department_name) = 0 THEN 'department_name' END,
+                                      CASE WHEN grouping(order_dow) = 0 THEN 'order_dow' END), ''), 'total') AS grouped_by,
+       rfm_segment, department_name, order_dow, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       count(DISTINCT user_id) AS shoppers, CAST(coalesce(sum(reordered), 0) AS BIGINT) AS reorders,
+       coalesce(sum(reordered), 0) / count(*) AS reorder_rate
+FROM lines_enriched JOIN (SELECT user_id, rfm_segment FROM user_features) USING (user_id)
+GROUP BY CUBE (rfm_segment, department_name, order_dow)"""
+
+
+def _rule(table: str, column: str, rule: str, failed: str) -> str:
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule,
+       count(*) AS rows_checked, CAST({failed} AS BIGINT) AS rows_failed FROM {table}"""
+
+
+def _not_null(table: str, *columns: str) -> list[str]:
+    return [_rule(table, c, "not_null", f"count(*) - count({c})") for c in columns]
+
+
+def _in_range(table: str, column: str, valid: str) -> str:
+    return _rule(table, column, "in_range", f"count(*) FILTER (NOT ({column} {valid}))")
+
+
+def _known(table: str, column: str, other: str) -> str:
+    return _rule(table, column, "known", f"(SELECT count({column}) FROM {table} ANTI JOIN {other} USING ({column}))")
+
+
+_LINE_TABLES = ("order_products_prior", "order_products_train")
+
+DATA_QUALITY_SQL = "\nUNION ALL\n".join([
+    *[_rule(t, "*", "not_repeated", f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))")
+      for t in ("departments", "aisles", "products", "grocery_orders", *_LINE_TABLES)],
+    *[_rule(t, k, "unique", f"count({k}) - count(DISTINCT {k})")
+      for t, k in (("departments", "department_id"), ("aisles", "aisle_id"), ("products", "product_id"), ("grocery_orders", "order_id"))],
+    *_not_null("departments", "department_id", "department"),
+    *_not_null("aisles", "aisle_id", "aisle"),
+    *_not_null("products", "product_id", "product_name", "aisle_id", "department_id"),
+    *_not_null("grocery_orders", "order_id", "user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day"),
+    _rule("grocery_orders", "days_since_prior_order", "not_null",
+          "count(*) FILTER (days_since_prior_order IS NULL AND order_number IS DISTINCT FROM 1)"),
+    _in_range("grocery_orders", "order_number", ">= 1"),
+    _in_range("grocery_orders", "order_dow", "BETWEEN 0 AND 6"),
+    _in_range("grocery_orders", "order_hour_of_day", "BETWEEN 0 AND 23"),
+    _in_range("grocery_orders", "days_since_prior_order", "BETWEEN 0 AND 30"),
+    _known("products", "aisle_id", "aisles"),
+    _known("products", "department_id", "departments"),
+    *[sql for t in _LINE_TABLES for sql in (
+        *_not_null(t, "order_id", "product_id", "add_to_cart_order", "reordered"),
+        _in_range(t, "add_to_cart_order", ">= 1"), _in_range(t, "reordered", "BETWEEN 0 AND 1"),
+        _known(t, "order_id", "grocery_orders"), _known(t, "product_id", "products"))],
+])
