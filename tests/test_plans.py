@@ -1,9 +1,13 @@
 """Physical plans: no Python evaluation or Cartesian product in the jobs,
 filters and column pruning reach the Parquet scans."""
 
+import re
+
 import pytest
 
+from aislekit.operators import features
 from aislekit.plans import queries as Q
+from aislekit.plans.context import RetailData
 
 JOBS = [Q.gold_user_features, Q.gold_product_features, Q.gold_user_product_features, Q.market_basket_rules,
         Q.product_pair_counts, Q.user_rule_recommendations, Q.department_pair_affinity, Q.rule_summary,
@@ -23,7 +27,6 @@ def test_no_python_or_cartesian(spark, sf001, job):
 
 
 def test_scan_pushes_filters_and_prunes_columns(spark, sf001):
-    from aislekit.plans.context import RetailData
     d = RetailData(spark, sf001)
     text = executed(d.orders_cleaned)
     assert "PushedFilters: [IsNotNull(order_id)]" in text
@@ -34,3 +37,15 @@ def test_scan_pushes_filters_and_prunes_columns(spark, sf001):
     for line in pairs.splitlines():
         if "FileScan parquet" in line and "order_products" in line:
             assert "ReadSchema: struct<order_id:bigint,product_id:bigint>" in line
+
+
+def shuffles(df) -> list[str]:
+    """The keys by which a plan deals out rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)]
+
+
+def test_shopper_features_shuffle_baskets_once(spark, sf001):
+    d = RetailData(spark, sf001, materialize=True)
+    pairs = features.user_product_facts(d.order_products)
+    assert shuffles(features.user_line_stats(pairs, d.products_enriched)) == ["user_id"]
