@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from aislekit.operators import features
+from aislekit.operators import features, reorder
 from aislekit.plans import queries as Q
 from aislekit.plans.context import RetailData
 
@@ -49,3 +49,10 @@ def test_shopper_features_shuffle_baskets_once(spark, sf001):
     d = RetailData(spark, sf001, materialize=True)
     pairs = features.user_product_facts(d.order_products)
     assert shuffles(features.user_line_stats(pairs, d.products_enriched)) == ["user_id"]
+
+
+def test_training_rows_meet_by_shopper(spark, sf001):
+    d = RetailData(spark, sf001, materialize=True)
+    lines = d.lines_enriched.localCheckpoint()
+    rows = reorder.training_set(lines, d.user_features, d.product_features, d.user_product_features)
+    assert {keys for keys in shuffles(rows) if "product_id" in keys} == set()
