@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from aislekit.operators import features, reorder
+from aislekit.operators import dashboard, features, reorder
 from aislekit.plans import queries as Q
 from aislekit.plans.context import RetailData
 
@@ -56,3 +56,12 @@ def test_training_rows_meet_by_shopper(spark, sf001):
     lines = d.lines_enriched.localCheckpoint()
     rows = reorder.training_set(lines, d.user_features, d.product_features, d.user_product_features)
     assert {keys for keys in shuffles(rows) if "product_id" in keys} == set()
+
+
+def test_sales_are_shuffled_by_shopper_only(spark, sf001):
+    d = RetailData(spark, sf001, materialize=True)
+    items = (d.order_products.repartition("user_id")
+             .join(d.products_enriched.select("product_id", "department_name"), "product_id"))
+    segments = spark.createDataFrame([(1, "LOYAL")], "user_id long, rfm_segment string").repartition("user_id")
+    dealt = shuffles(dashboard.sales_cube(items, segments))
+    assert len(dealt) == 3 and dealt.count("user_id") == 2
