@@ -165,3 +165,10 @@ def test_builds_remove_their_intermediates(spark, sf001):
     copies = [f for f in written if "/intermediates/" in f]
     assert copies and not any(path_exists(spark, f) for f in copies)
     assert all(path_exists(spark, f) for f in written if f not in copies)
+
+
+def test_clustered_rewrite_looks_names_up_after_moving_rows(spark):
+    rows = spark.createDataFrame([(u, p, f"name {p}" if p else None) for u in range(20) for p in range(5)], "u long, p long, name string")
+    path = tempfile.mkdtemp(prefix="aislekit-cluster-")
+    clustered_write(rows, ("u", "p"), path, 4, names=rows.select("p", "name").distinct())
+    assert assert_same_rows(spark.read.parquet(path), rows.toPandas()) == 100
