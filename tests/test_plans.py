@@ -8,6 +8,7 @@ import pytest
 from aislekit.operators import dashboard, features, reorder
 from aislekit.plans import queries as Q
 from aislekit.plans.context import RetailData
+from aislekit.session import lookup
 
 JOBS = [Q.gold_user_features, Q.gold_product_features, Q.gold_user_product_features, Q.market_basket_rules,
         Q.product_pair_counts, Q.user_rule_recommendations, Q.department_pair_affinity, Q.rule_summary,
@@ -51,6 +52,12 @@ def test_shopper_features_shuffle_baskets_once(spark, sf001):
     assert shuffles(features.user_line_stats(pairs, d.products_enriched)) == ["user_id"]
 
 
+def test_large_lookups_are_sent_to_every_task(spark):
+    ids = spark.range(500_000).selectExpr("id as product_id", "id % 134 as aisle_id", "id % 21 as department_id")
+    assert "strategy=broadcast" in lookup(ids)._jdf.queryExecution().analyzed().toString()
+    assert "strategy=broadcast" not in lookup(spark.range(20_000_000))._jdf.queryExecution().analyzed().toString()
+
+
 def test_training_rows_meet_by_shopper(spark, sf001):
     d = RetailData(spark, sf001, materialize=True)
     lines = d.lines_enriched.localCheckpoint()
