@@ -8,7 +8,7 @@ import pytest
 from aislekit.operators import dashboard, features, reorder
 from aislekit.plans import queries as Q
 from aislekit.plans.context import RetailData
-from aislekit.session import lookup
+from aislekit.session import lookup, stored
 
 JOBS = [Q.gold_user_features, Q.gold_product_features, Q.gold_user_product_features, Q.market_basket_rules,
         Q.product_pair_counts, Q.user_rule_recommendations, Q.department_pair_affinity, Q.rule_summary,
@@ -65,6 +65,18 @@ def test_training_rows_meet_by_shopper(spark, sf001):
     assert {keys for keys in shuffles(rows) if "product_id" in keys} == set()
 
 
+def test_stored_pairs_stay_with_their_shopper(spark, sf001):
+    d = RetailData(spark, sf001, materialize=True)
+    assert shuffles(d.user_line_stats) == []
+    assert shuffles(d.user_product_features) == []
+
+
+def test_stored_lines_are_shuffled_by_shopper_only(spark, sf001):
+    d = RetailData(spark, sf001)
+    d.lines_enriched = stored(d.lines_enriched, "lines")
+    assert shuffles(d.user_products) == ["user_id"]
+
+
 def test_sales_are_shuffled_by_shopper_only(spark, sf001):
     d = RetailData(spark, sf001, materialize=True)
     items = (d.order_products.repartition("user_id")
