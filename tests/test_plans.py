@@ -5,10 +5,12 @@ import re
 
 import pytest
 
-from aislekit.operators import dashboard, features, reorder
+from aislekit.operators import dashboard, features, reorder, sampling
 from aislekit.plans import queries as Q
 from aislekit.plans.context import RetailData
+from aislekit.plans.modeling import ReorderJobs
 from aislekit.session import lookup, stored
+from aislekit.sources.raw import LINE_KEY
 
 JOBS = [Q.gold_user_features, Q.gold_product_features, Q.gold_user_product_features, Q.market_basket_rules,
         Q.product_pair_counts, Q.user_rule_recommendations, Q.department_pair_affinity, Q.rule_summary,
@@ -77,6 +79,16 @@ def test_stored_lines_are_shuffled_by_shopper_only(spark, sf001):
     assert shuffles(d.user_products) == ["user_id"]
 
 
+def test_sampled_lines_are_drawn_before_they_meet_features(spark, sf001):
+    jobs = ReorderJobs(spark, sf001)
+    sample = jobs.sampled_split()
+    lines = sampling.line_sample(jobs.data.lines_enriched_keyed, LINE_KEY, 0.1, 42)
+    everything = jobs.training_set(jobs.data.lines_enriched_keyed, (LINE_KEY,))
+    drawn = sampling.line_sample(everything, LINE_KEY, 0.1, 42)
+    assert sorted(sample.drop("split").collect()) == sorted(drawn.collect())
+    assert shuffles(jobs.training_set(lines, (LINE_KEY,))).count("user_id") == 2  # the lines, and orders per shopper
+
+
 def test_sales_are_shuffled_by_shopper_only(spark, sf001):
     d = RetailData(spark, sf001, materialize=True)
     items = (d.order_products.repartition("user_id")
