@@ -111,6 +111,16 @@ def test_next_basket_scores(spark, fitted):
         assert all((user, r.product_id) in bought for r in rs)
 
 
+def test_next_basket_scores_do_not_shuffle_pairs_by_product(spark, fitted):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = fitted[0].next_basket_scores(10)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning(product_id" not in plan
+
+
 def test_time_split_model_has_no_leakage_and_learns(spark, sf01):
     jobs = ReorderJobs(spark, sf01)
     rows = jobs.time_split_rows()
