@@ -89,6 +89,10 @@ def test_sampled_lines_are_drawn_before_they_meet_features(spark, sf001):
     assert shuffles(jobs.training_set(lines, (LINE_KEY,))).count("user_id") == 2  # the lines, and orders per shopper
 
 
+def test_next_basket_rows_meet_by_shopper(spark, sf001):
+    assert not any("product_id" in keys for keys in shuffles(ReorderJobs(spark, sf001).time_split_rows()))
+
+
 def test_sales_are_shuffled_by_shopper_only(spark, sf001):
     d = RetailData(spark, sf001, materialize=True)
     items = (d.order_products.repartition("user_id")
