@@ -2,15 +2,18 @@
 filters and column pruning reach the Parquet scans."""
 
 import re
+import time
 
 import pytest
 
+from aislekit import session
 from aislekit.operators import dashboard, features, reorder, sampling
 from aislekit.plans import queries as Q
 from aislekit.plans.context import RetailData
 from aislekit.plans.modeling import ReorderJobs
 from aislekit.session import lookup, stored
 from aislekit.sources.raw import LINE_KEY
+from tests.compare import assert_same_rows
 
 JOBS = [Q.gold_user_features, Q.gold_product_features, Q.gold_user_product_features, Q.market_basket_rules,
         Q.product_pair_counts, Q.user_rule_recommendations, Q.department_pair_affinity, Q.rule_summary,
@@ -100,3 +103,31 @@ def test_sales_are_shuffled_by_shopper_only(spark, sf001):
     segments = spark.createDataFrame([(1, "LOYAL")], "user_id long, rfm_segment string").repartition("user_id")
     dealt = shuffles(dashboard.sales_cube(items, segments))
     assert len(dealt) == 3 and dealt.count("user_id") == 2
+
+
+def test_many_lines_are_dealt_out_in_parts_that_fit_into_memory(spark, sf001, monkeypatch):
+    usual = RetailData(spark, sf001, materialize=True)
+    assert usual.shopper_parts is None
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000)
+    for materialize in (False, True):
+        d = RetailData(spark, sf001, materialize=materialize)
+        assert d.shopper_parts == -(-d.lines.count() // 1000) > 8
+        assert_same_rows(d.user_features, usual.user_features.toPandas())
+    plan = RetailData(spark, sf001).user_features._jdf.queryExecution().executedPlan().toString()
+    assert f", {d.shopper_parts}), REPARTITION_BY_NUM" in plan  # Spark merges other parts by their compressed size
+    assert d.user_products.select("user_id").distinct().count() == d.user_features.count()
+
+
+def test_shuffle_files_go_with_the_write_that_made_them(spark):
+    def files() -> int:
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return disk.getAllFiles().mkString(" ").count("/shuffle_")
+
+    before = files()
+    rows = session.stored(spark.range(1000).repartition(4, "id"), "numbers")
+    for _ in range(50):  # they are removed in the background
+        if files() <= before:
+            break
+        time.sleep(0.1)
+    assert files() <= before and rows.count() == 1000
+    assert spark.conf.get(session.FREE_SHUFFLES) == "false"
